@@ -12,8 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carledger.functions import cleaning
-from carledger.plans import headers, lifecycle
+from carledger.functions import cleaning, payloads
+from carledger.plans import details, headers, lifecycle, snapshot, summary
 from carledger.sources import landing
 
 # Default parameters of the named jobs.
@@ -103,3 +103,84 @@ def stale_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return lifecycle.approx_price_quantiles(_daily(spark, source_dir))
+
+
+# --- details ---------------------------------------------------------------
+
+def decode_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payloads.decode_details(landing.raw_detail(spark, source_dir))
+
+
+def vehicle_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return details.vehicle_features(landing.raw_detail(spark, source_dir))
+
+
+def equipment_item_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return details.equipment_item_counts(landing.raw_detail(spark, source_dir))
+
+
+def property_key_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return details.property_key_counts(landing.raw_detail(spark, source_dir))
+
+
+# --- as-of matches and the daily snapshot -------------------------------------
+
+def asof_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snapshot.asof_headers(landing.ingest_log(spark, source_dir), landing.raw_header(spark, source_dir))
+
+
+def asof_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snapshot.asof_details(landing.ingest_log(spark, source_dir), landing.raw_detail(spark, source_dir))
+
+
+def asof_live_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snapshot.asof_live_details(landing.raw_header(spark, source_dir),
+                                      landing.raw_detail(spark, source_dir))
+
+
+def headerless_log_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snapshot.headerless_log_rows(landing.ingest_log(spark, source_dir),
+                                        landing.raw_header(spark, source_dir))
+
+
+def masked_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snapshot.masked_details(landing.ingest_log(spark, source_dir), landing.raw_detail(spark, source_dir))
+
+
+def _landing3(spark: SparkSession, source_dir: str):
+    return (landing.ingest_log(spark, source_dir), landing.raw_header(spark, source_dir),
+            landing.raw_detail(spark, source_dir))
+
+
+def daily_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snapshot.daily_snapshot(*_landing3(spark, source_dir))
+
+
+def snapshot_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snapshot.snapshot_range(*_landing3(spark, source_dir), RANGE_START, RANGE_END)
+
+
+# --- summary ---------------------------------------------------------------
+
+def listing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summary.summary_from_tables(*_landing3(spark, source_dir), RUN_DATE)
+
+
+def summary_with_sentinels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summary.with_sentinels(listing_summary(spark, source_dir))
+
+
+def summary_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summary.summary_as_of(*_landing3(spark, source_dir), PAST_DAY)
+
+
+def logged_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summary.logged_keys(landing.ingest_log(spark, source_dir))
+
+
+def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summary.orphan_keys(landing.ingest_log(spark, source_dir), landing.raw_header(spark, source_dir))
+
+
+def sales_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summary.sales_by_location(listing_summary(spark, source_dir))
