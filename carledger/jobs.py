@@ -13,8 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from carledger.functions import cleaning, payloads
-from carledger.plans import details, headers, lifecycle, snapshot, summary
-from carledger.sources import landing
+from carledger.plans import (details, headers, incremental, ingest, lifecycle, messages, monitoring, pages,
+                             snapshot, summary)
+from carledger.session import new_work_dir
+from carledger.sources import export, landing
+from carledger.sources.store import TableStore
+from carledger.streaming import counts
+from carledger.streaming import ingest as stream_ingest_mod
 
 # Default parameters of the named jobs.
 RUN_DATE = dt.date(2026, 5, 2)
@@ -184,3 +189,211 @@ def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
     return summary.sales_by_location(listing_summary(spark, source_dir))
+
+
+# --- monitoring ------------------------------------------------------------
+
+def _landing_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {name: landing.read_table(spark, source_dir, name) for name in landing.LANDING_TABLES}
+
+
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.load_audit(_landing_tables(spark, source_dir))
+
+
+def date_extent(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.date_extent(_landing_tables(spark, source_dir))
+
+
+def latest_loaded_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.latest_loaded_day(_landing_tables(spark, source_dir), RUN_DATE, LOOKBACK_DAYS,
+                                        FALLBACK_START_DAY)
+
+
+def landing_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.landing_duplicates(_landing_tables(spark, source_dir))
+
+
+def landing_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule violations, also written to a quarantine table under the working folder."""
+    problems = monitoring.landing_validation(_landing_tables(spark, source_dir))
+    path = new_work_dir(spark, "landing-validation")
+    problems.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def cleaning_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.cleaning_failures(landing.raw_header(spark, source_dir))
+
+
+def pending_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return incremental.pending_days(landing.load_marker(spark, source_dir), landing.ingest_log(spark, source_dir),
+                                    RUN_DATE)
+
+
+def approx_listings_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifecycle.approx_listings_per_day(landing.raw_header(spark, source_dir))
+
+
+# --- messages and pages --------------------------------------------------------
+
+def decode_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return messages.decode_messages(landing.advert_messages(spark, source_dir))
+
+
+def rejected_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejects, also written to a quarantine table under the working folder."""
+    rejects = messages.rejected_messages(landing.advert_messages(spark, source_dir))
+    path = new_work_dir(spark, "rejected-messages")
+    rejects.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def ingest_log_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    winners = messages.winning_observations(messages.decode_messages(landing.advert_messages(spark, source_dir)))
+    return messages.log_rows(winners)
+
+
+def resolve_fetches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pages.resolve_fetches(landing.fetched_pages(spark, source_dir))
+
+
+def extract_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pages.extract_pages(pages.resolve_fetches(landing.fetched_pages(spark, source_dir)))
+
+
+def extract_shared_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pages.extract_shared_pages(landing.read_table(spark, source_dir, "pages"))
+
+
+def details_from_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    winners = messages.winning_observations(messages.decode_messages(landing.advert_messages(spark, source_dir)))
+    return pages.details_from_pages(messages.header_rows(winners), landing.fetched_pages(spark, source_dir))
+
+
+# --- keyed store: ingest, incremental loads, exports --------------------------------
+
+def _fresh_store(spark: SparkSession, source_dir: str, label: str) -> TableStore:
+    """A new store under the working folder, loaded from the landing tables and markers."""
+    store = TableStore(spark, new_work_dir(spark, label))
+    incremental.import_landing(store, _landing_tables(spark, source_dir), landing.load_marker(spark, source_dir))
+    return store
+
+
+def ingest_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _fresh_store(spark, source_dir, "ingest-backfill")
+    return ingest.ingest_batch(store, landing.advert_messages(spark, source_dir),
+                               landing.fetched_pages(spark, source_dir))
+
+
+def header_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _fresh_store(spark, source_dir, "header-upsert")
+    return ingest.header_upsert(store, landing.advert_messages(spark, source_dir))
+
+
+def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the streaming ingest over the stored messages until drained; the header rows it wrote."""
+    store = _fresh_store(spark, source_dir, "stream-ingest")
+    stream = stream_ingest_mod.read_message_files(spark, source_dir, "advert_messages.parquet")
+    query = stream_ingest_mod.start_ingest(store, stream, landing.fetched_pages(spark, source_dir),
+                                           store.path("_checkpoint"), available_now=True)
+    query.awaitTermination()
+    return ingest.stream_written_headers(store)
+
+
+def stream_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = TableStore(spark, new_work_dir(spark, "stream-counts"))
+    stream = stream_ingest_mod.read_message_files(spark, source_dir, "advert_messages.parquet")
+    counts.start_view(counts.update_daily_counts, store, stream, store.path("_checkpoint"),
+                      available_now=True).awaitTermination()
+    return counts.daily_counts(store)
+
+
+def stream_latest_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = TableStore(spark, new_work_dir(spark, "stream-latest-price"))
+    stream = stream_ingest_mod.read_message_files(spark, source_dir, "advert_messages.parquet")
+    counts.start_view(counts.update_latest_price, store, stream, store.path("_checkpoint"),
+                      available_now=True).awaitTermination()
+    return counts.latest_price(store)
+
+
+def load_markers(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _fresh_store(spark, source_dir, "load-markers")
+    _bootstrap_snapshot(store)
+    incremental.batch_run(store, RUN_DATE, store.path("_exports"))
+    return store.markers()
+
+
+def _bootstrap_snapshot(store: TableStore) -> None:
+    """Bring ``listing_daily`` to the state its marker claims, from the landing tables."""
+    marker = store.marker_day(incremental.SNAPSHOT_TABLE)
+    if marker is not None and not store.exists(incremental.SNAPSHOT_TABLE):
+        incremental.rebuild_snapshot(store, marker)
+
+
+def incremental_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _fresh_store(spark, source_dir, "incremental-snapshot")
+    _bootstrap_snapshot(store)
+    return incremental.incremental_snapshot(store, RUN_DATE)
+
+
+def batch_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _fresh_store(spark, source_dir, "batch-run")
+    _bootstrap_snapshot(store)
+    return incremental.batch_run(store, RUN_DATE, store.path("_exports"))
+
+
+def summary_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _fresh_store(spark, source_dir, "summary-refresh")
+    marker = store.marker_day(incremental.SUMMARY_TABLE)
+    if marker is not None:
+        snap = store.read("ingest_log")
+        store.overwrite(incremental.SUMMARY_TABLE, summary.summary_as_of(
+            snap, store.read("raw_header"), store.read("raw_detail"), marker))
+    return incremental.summary_refresh(store, RUN_DATE)
+
+
+def export_summary_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = listing_summary(spark, source_dir)
+    path = f"{new_work_dir(spark, 'export-summary')}/listing_summary"
+    export.write_json(rows, path)
+    return export.read_json(spark, path, rows.schema) if _exists(spark, path) else rows.limit(0)
+
+
+def export_raw_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = landing.raw_header(spark, source_dir)
+    path = f"{new_work_dir(spark, 'export-raw')}/raw_header"
+    export.write_json(rows, path)
+    return export.read_json(spark, path, rows.schema) if _exists(spark, path) else rows.limit(0)
+
+
+def export_headers_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = landing.raw_header(spark, source_dir)
+    folder = new_work_dir(spark, "export-headers")
+    export.write_json_by_day(rows, folder, "raw_header_")
+    return export.read_json_by_day(spark, folder, "raw_header_", rows.schema)
+
+
+def export_details_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = landing.raw_detail(spark, source_dir)
+    folder = new_work_dir(spark, "export-details")
+    export.write_json_by_day(rows, folder, "raw_detail_")
+    return export.read_json_by_day(spark, folder, "raw_detail_", rows.schema)
+
+
+def export_sorted_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = landing.raw_detail(spark, source_dir)
+    path = f"{new_work_dir(spark, 'export-sorted')}/raw_detail"
+    export.write_sorted_json(rows, path, ["load_date", "finnkode", "load_time"])
+    return export.read_json(spark, path, rows.schema).orderBy("load_date", "finnkode", "load_time")
+
+
+def export_delimited(spark: SparkSession, source_dir: str) -> DataFrame:
+    lines = export.delimited_lines(listing_summary(spark, source_dir))
+    path = f"{new_work_dir(spark, 'export-delimited')}/listing_summary"
+    export.write_text(lines, path)
+    return export.read_text(spark, path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    return TableStore(spark, path).exists("")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carledger.functions.dates import utc_day
+
 LATEST_FIELDS = ("title", "location", "year", "km", "url", "sold")
 
 
@@ -176,3 +178,15 @@ def approx_price_quantiles(daily: DataFrame, accuracy: int = 10_000) -> DataFram
         F.count(F.lit(1)).alias("priced"),
         F.percentile_approx("price", [0.5, 0.9], accuracy).alias("_q"))
         .select("load_date", "priced", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
+def approx_listings_per_day(raw_header: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct adverts per day (HyperLogLog++, relative error ``rsd``) and exact rows.
+
+    The sketch is a fixed-size buffer merged map-side, so a day with a
+    billion rows costs the same shuffle as a day with a thousand.
+    """
+    day = utc_day("load_date")
+    return (raw_header.groupBy(day.alias("load_date"))
+            .agg(F.approx_count_distinct("finnkode", rsd).alias("listings_approx"),
+                 F.count(F.lit(1)).alias("row_count")))

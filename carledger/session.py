@@ -77,3 +77,31 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Python stages (``mapInPandas``) unpickle functions by module name, so the
+    workers need the package. A zip of it is added with ``addPyFile``, which
+    Spark distributes to every executor, including replacements.
+    """
+    import carledger
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(carledger.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="carledger-pkg-"), "carledger.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
