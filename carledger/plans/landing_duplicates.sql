@@ -1,8 +1,8 @@
 -- Extra writes per advert-day and exact repeated rows per landing table and day.
 SELECT * FROM (
-SELECT 'raw_header' AS table_name, CAST(timezone('UTC', load_date) AS DATE) AS load_date, count(*) - count(DISTINCT (finnkode, load_date)) AS extra_rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM raw_header x WHERE CAST(timezone('UTC', x.load_date) AS DATE) = CAST(timezone('UTC', raw_header.load_date) AS DATE))) AS exact_repeats FROM raw_header GROUP BY 2
+SELECT 'raw_header' AS table_name, r.d AS load_date, r.n - r.pairs AS extra_rows, r.n - u.distinct_rows AS exact_repeats FROM (SELECT CAST(timezone('UTC', load_date) AS DATE) AS d, count(*) AS n, count(DISTINCT (finnkode, load_date)) AS pairs FROM raw_header GROUP BY 1) r JOIN (SELECT CAST(timezone('UTC', load_date) AS DATE) AS d, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM raw_header) GROUP BY 1) u ON r.d = u.d
 UNION ALL
-SELECT 'raw_detail' AS table_name, CAST(timezone('UTC', load_date) AS DATE) AS load_date, count(*) - count(DISTINCT (finnkode, load_date)) AS extra_rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM raw_detail x WHERE CAST(timezone('UTC', x.load_date) AS DATE) = CAST(timezone('UTC', raw_detail.load_date) AS DATE))) AS exact_repeats FROM raw_detail GROUP BY 2
+SELECT 'raw_detail' AS table_name, r.d AS load_date, r.n - r.pairs AS extra_rows, r.n - u.distinct_rows AS exact_repeats FROM (SELECT CAST(timezone('UTC', load_date) AS DATE) AS d, count(*) AS n, count(DISTINCT (finnkode, load_date)) AS pairs FROM raw_detail GROUP BY 1) r JOIN (SELECT CAST(timezone('UTC', load_date) AS DATE) AS d, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM raw_detail) GROUP BY 1) u ON r.d = u.d
 UNION ALL
-SELECT 'ingest_log' AS table_name, CAST(timezone('UTC', load_date) AS DATE) AS load_date, count(*) - count(DISTINCT (finnkode, load_date)) AS extra_rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ingest_log x WHERE CAST(timezone('UTC', x.load_date) AS DATE) = CAST(timezone('UTC', ingest_log.load_date) AS DATE))) AS exact_repeats FROM ingest_log GROUP BY 2
+SELECT 'ingest_log' AS table_name, r.d AS load_date, r.n - r.pairs AS extra_rows, r.n - u.distinct_rows AS exact_repeats FROM (SELECT CAST(timezone('UTC', load_date) AS DATE) AS d, count(*) AS n, count(DISTINCT (finnkode, load_date)) AS pairs FROM ingest_log GROUP BY 1) r JOIN (SELECT CAST(timezone('UTC', load_date) AS DATE) AS d, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM ingest_log) GROUP BY 1) u ON r.d = u.d
 ) WHERE extra_rows > 0 OR exact_repeats > 0

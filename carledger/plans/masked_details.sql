@@ -5,13 +5,13 @@ WITH dranked AS (
 ), ddedup AS (
   SELECT finnkode AS listing_id, CAST(timezone('UTC', load_date) AS DATE) AS detail_date, load_time AS detail_load_time, deleted
   FROM dranked WHERE rn = 1
-), pairs AS (SELECT DISTINCT finnkode AS listing_id, CAST(timezone('UTC', load_date) AS DATE) AS log_date FROM ingest_log), asof AS (
+), pairs AS (SELECT DISTINCT finnkode AS listing_id, CAST(timezone('UTC', load_date) AS DATE) AS log_date FROM ingest_log), matched AS (
   SELECT p.listing_id, p.log_date, d.detail_date AS tombstone_date, d.deleted
   FROM pairs p ASOF JOIN ddedup d ON p.listing_id = d.listing_id AND p.log_date >= d.detail_date
 ), live AS (
   SELECT DISTINCT finnkode AS listing_id, CAST(timezone('UTC', load_date) AS DATE) AS live_date FROM raw_detail WHERE NOT deleted
 )
 SELECT a.listing_id, a.log_date, a.tombstone_date, max(l.live_date) AS live_date
-FROM asof a JOIN live l ON l.listing_id = a.listing_id AND l.live_date < a.tombstone_date
+FROM matched a JOIN live l ON l.listing_id = a.listing_id AND l.live_date < a.tombstone_date
 WHERE a.deleted
 GROUP BY a.listing_id, a.log_date, a.tombstone_date
