@@ -190,3 +190,19 @@ def approx_listings_per_day(raw_header: DataFrame, rsd: float = 0.01) -> DataFra
     return (raw_header.groupBy(day.alias("load_date"))
             .agg(F.approx_count_distinct("finnkode", rsd).alias("listings_approx"),
                  F.count(F.lit(1)).alias("row_count")))
+
+
+def lifecycle_of_observations(observations: DataFrame, order: list[str]) -> DataFrame:
+    """Price lifecycle of raw price observations.
+
+    ``observations`` has ``listing_id``, ``load_date`` (DATE), the raw price
+    text ``price`` and the ``order`` columns; per advert and day the greatest
+    ``order`` wins, its price is cleaned, and the advert's price lifecycle is
+    computed from those daily rows.
+    """
+    from carledger.functions import cleaning
+    from carledger.operators.latest import latest_per_key
+    daily = latest_per_key(observations, ["listing_id", "load_date"], [F.col(c).desc() for c in order])
+    cleaned = daily.select("listing_id", "load_date", cleaning.clean_price("price").alias("price"),
+                           cleaning.is_sold("price").alias("sold"))
+    return price_lifecycle(cleaned)

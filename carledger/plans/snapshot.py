@@ -159,3 +159,21 @@ def snapshot_range(ingest_log: DataFrame, raw_header: DataFrame, raw_detail: Dat
     snap = daily_snapshot(ingest_log.where(F.col("load_date") >= lo),
                           raw_header.where(F.col("load_date") >= lo), raw_detail)
     return snap.where(F.col("load_date").between(F.lit(a), F.lit(b)))
+
+
+def asof_day_match(headers: DataFrame, details: DataFrame, order: list[str]) -> DataFrame:
+    """Match each daily header to the newest daily detail on or before its day.
+
+    ``headers`` and ``details`` are observations with ``listing_id``,
+    ``load_date`` (DATE) and the ``order`` columns; ``details`` also has
+    ``deleted``. Both are first reduced to the greatest ``order`` per advert
+    and day.
+    """
+    from carledger.operators.latest import latest_per_key
+    desc = [F.col(c).desc() for c in order]
+    h = latest_per_key(headers, ["listing_id", "load_date"], desc).select("listing_id", "load_date")
+    d = (latest_per_key(details, ["listing_id", "load_date"], desc)
+         .select("listing_id", F.col("load_date").alias("detail_date"), "deleted"))
+    m = asof_backward(h, d, "listing_id", "load_date", "detail_date", ["detail_date", "deleted"], "d")
+    return m.select("listing_id", "load_date", F.col("d.detail_date").alias("detail_date"),
+                    F.col("d.deleted").alias("deleted"))
