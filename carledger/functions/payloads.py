@@ -80,15 +80,46 @@ def decode_information(text: Column) -> Column:
     return F.when(~plain.isin(*PLACEHOLDER_TEXT), plain)
 
 
+def decode_payloads(df: DataFrame, live: Column | None = None) -> DataFrame:
+    """Replace the ``properties``, ``equipment`` and ``information`` text columns by decoded ones.
+
+    Decoding runs in three projections (repair and parse, rebuild, placeholder
+    checks) so that each parse happens once per row: Spark does not inline a
+    costly expression into a later projection that refers to it twice. Rows
+    where ``live`` is false get NULL payloads.
+    """
+    keep = [c for c in df.columns if c not in ("properties", "equipment", "information")]
+    ok = F.lit(True) if live is None else F.coalesce(live, F.lit(False))
+    parsed = df.select(
+        *keep,
+        F.when(ok, F.from_json(repair_text(F.col("properties")), "map<string,string>")).alias("_pm"),
+        F.when(ok, repair_text(F.col("equipment"))).alias("_et"),
+        F.when(ok, repair_text(F.col("information"))).alias("_it"),
+    )
+    rebuilt = parsed.select(
+        *keep,
+        F.when(F.size(F.array_distinct(F.map_keys("_pm"))) == F.size("_pm"), F.col("_pm"))
+         .otherwise(_last_value_per_key(F.col("_pm"))).alias("_pm"),
+        F.when(F.json_array_length("_et").isNotNull(), F.from_json("_et", "array<string>")).alias("_ea"),
+        F.coalesce(F.when(F.col("_it").rlike(JSON_STRING), F.get_json_object("_it", "$")), F.col("_it")).alias("_it"),
+    )
+    placeholder = F.lit(False)
+    for p in PLACEHOLDER_EQUIPMENT:
+        placeholder = placeholder | (F.col("_ea") == F.array(*[F.lit(x) for x in p]))
+    return rebuilt.select(
+        *keep,
+        F.when(~F.coalesce(_is_placeholder_map(F.col("_pm")), F.lit(False)), F.col("_pm")).alias("properties"),
+        F.when(~F.coalesce(placeholder, F.lit(False)), F.array_sort(F.array_distinct("_ea"))).alias("equipment"),
+        F.when(~F.col("_it").isin(*PLACEHOLDER_TEXT), F.col("_it")).alias("information"),
+    )
+
+
 def decode_details(raw_detail: DataFrame) -> DataFrame:
     """Row-for-row decoding of a detail table; a tombstone's payloads are all NULL."""
-    live = ~F.col("deleted")
-    return raw_detail.select(
+    rows = raw_detail.select(
         F.col("finnkode").cast("bigint").alias("listing_id"),
         utc_day("load_date").alias("load_date"),
-        F.col("load_time"),
-        F.when(live, decode_properties(F.col("properties"))).alias("properties"),
-        F.when(live, decode_equipment(F.col("equipment"))).alias("equipment"),
-        F.when(live, decode_information(F.col("information"))).alias("information"),
-        F.col("deleted"),
+        "load_time", "properties", "equipment", "information", "deleted",
     )
+    out = decode_payloads(rows, ~F.col("deleted"))
+    return out.select("listing_id", "load_date", "load_time", "properties", "equipment", "information", "deleted")

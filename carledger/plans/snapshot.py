@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carledger.functions import cleaning
 from carledger.functions.dates import as_date, before_day_end, midnight_instant, utc_day
-from carledger.functions.payloads import decode_equipment, decode_information, decode_properties
+from carledger.functions.payloads import decode_payloads
 from carledger.operators.asof import Side, asof_backward, asof_backward_by_day, asof_backward_many
 from carledger.operators.latest import daily_details, daily_headers
 
@@ -106,8 +106,13 @@ def asof_live_details(raw_header: DataFrame, raw_detail: DataFrame) -> DataFrame
 
 
 def snapshot_rows(pairs: DataFrame, raw_header: DataFrame, raw_detail: DataFrame,
-                  run_time: Column | None = None) -> DataFrame:
-    """Snapshot rows for the given log pairs (columns ``listing_id``, ``log_date``)."""
+                  run_time: Column | None = None, decode: bool = True) -> DataFrame:
+    """Snapshot rows for the given log pairs (columns ``listing_id``, ``log_date``).
+
+    With ``decode`` false the payloads stay as stored text and a ``_live``
+    flag says whether they count; the summary uses this to decode only each
+    advert's latest row.
+    """
     m = asof_backward_many(pairs, "listing_id", "log_date",
                            {"h": _header_side(raw_header), "d": _detail_side(raw_detail)})
     matched = m.where(F.col("h").isNotNull())
@@ -116,7 +121,7 @@ def snapshot_rows(pairs: DataFrame, raw_header: DataFrame, raw_detail: DataFrame
     h = F.col("_w.h")
     d = F.col("_w.d")
     live = d.isNotNull() & ~F.coalesce(d["deleted"], F.lit(False))
-    return per_day.select(
+    rows = per_day.select(
         "listing_id", "load_date",
         cleaning.clean_title(h["title"]).alias("title"),
         h["location"].alias("location"),
@@ -124,19 +129,23 @@ def snapshot_rows(pairs: DataFrame, raw_header: DataFrame, raw_detail: DataFrame
         cleaning.clean_km(h["km"]).alias("km"),
         cleaning.clean_price(h["price"]).alias("price"),
         cleaning.is_sold(h["price"]).alias("sold"),
-        F.when(live, decode_properties(d["properties"])).alias("properties"),
-        F.when(live, decode_equipment(d["equipment"])).alias("equipment"),
-        F.when(live, decode_information(d["information"])).alias("information"),
+        d["properties"].alias("properties"),
+        d["equipment"].alias("equipment"),
+        d["information"].alias("information"),
+        live.alias("_live"),
         F.lit(False).alias("deleted"),
         (run_time if run_time is not None else F.current_timestamp()).alias("load_time"),
         cleaning.clean_url(h["url"]).alias("url"),
     )
+    if not decode:
+        return rows
+    return decode_payloads(rows, F.col("_live")).select(*SNAPSHOT_COLUMNS)
 
 
 def daily_snapshot(ingest_log: DataFrame, raw_header: DataFrame, raw_detail: DataFrame,
-                   run_time: Column | None = None) -> DataFrame:
+                   run_time: Column | None = None, decode: bool = True) -> DataFrame:
     """Full rebuild of the snapshot over every log pair."""
-    return snapshot_rows(log_pairs(ingest_log), raw_header, raw_detail, run_time)
+    return snapshot_rows(log_pairs(ingest_log), raw_header, raw_detail, run_time, decode)
 
 
 def cut_at(df: DataFrame, day: dt.date | str) -> DataFrame:

@@ -53,7 +53,7 @@ def write_json_by_day(df: DataFrame, folder: str, prefix: str, ts_col: str = "lo
     if df.isEmpty():
         return []
     staging = os.path.join(folder, "_by_day")
-    (df.withColumn(EXPORT_DAY, utc_day(ts_col)).write.mode("overwrite")
+    (df.withColumn(EXPORT_DAY, utc_day(ts_col)).repartition(F.col(EXPORT_DAY)).write.mode("overwrite")
        .partitionBy(EXPORT_DAY).options(**JSON_OPTIONS).json(staging))
     fs, jvm = _fs(spark, staging)
     written = []

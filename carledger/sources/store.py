@@ -38,9 +38,12 @@ DERIVED_PARTITION = "day"
 class TableStore:
     """A folder of keyed, day-partitioned Parquet tables."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, files_per_partition: int = 1):
+        """``files_per_partition`` sets how many files one partition (day) is written as;
+        raise it so that one file holds roughly 128-512 MB at the data's scale."""
         self.spark = spark
         self.root = root
+        self.files_per_partition = files_per_partition
 
     # -- paths and reads -------------------------------------------------
 
@@ -67,8 +70,15 @@ class TableStore:
 
     def create(self, name: str, rows: DataFrame, key: Sequence[str], order: Sequence[Column],
                partition_col: str = DERIVED_PARTITION) -> None:
-        """Write a table from scratch, keeping one row per key (the first in ``order``)."""
-        self._write(name, _one_per_key(rows, key, order), partition_col, dynamic=False)
+        """Write a table from scratch, keeping one row per key (the first in ``order``).
+
+        The rows must not be read from the table itself: nothing is staged.
+        """
+        kept = _one_per_key(rows, key, order)
+        if partition_col not in kept.columns:
+            kept = kept.withColumn(partition_col, _partition_value(partition_col, kept))
+        self._clustered(kept, partition_col, key).write.partitionBy(partition_col).mode("overwrite") \
+            .parquet(self.path(name))
 
     def upsert(self, name: str, new_rows: DataFrame, key: Sequence[str], order: Sequence[Column] = (),
                partition_col: str = DERIVED_PARTITION) -> list[dt.date]:
@@ -90,7 +100,7 @@ class TableStore:
             old = old.withColumn("_new", F.lit(0))
             merged = old.unionByName(fresh)
         kept = _one_per_key(merged, key, [*order, F.col("_new").desc()]).drop("_new")
-        self._write(name, kept, partition_col, dynamic=True)
+        self._write(name, kept, partition_col, key)
         return touched
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
@@ -114,14 +124,20 @@ class TableStore:
         writer.parquet(stage)
         return self.spark.read.parquet(stage)
 
-    def _write(self, name: str, rows: DataFrame, partition_col: str, dynamic: bool) -> None:
+    def _clustered(self, rows: DataFrame, partition_col: str, key: Sequence[str]) -> DataFrame:
+        """Group rows so each partition value is written as ``files_per_partition`` files."""
+        if self.files_per_partition <= 1:
+            return rows.repartition(F.col(partition_col))
+        spread = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(self.files_per_partition))
+        return rows.repartition(F.col(partition_col), spread)
+
+    def _write(self, name: str, rows: DataFrame, partition_col: str, key: Sequence[str]) -> None:
+        """Stage the merged partitions, then overwrite exactly those partitions of the table."""
         if partition_col not in rows.columns:
             rows = rows.withColumn(partition_col, _partition_value(partition_col, rows))
-        staged = self._stage(name, rows, partition_col)
-        writer = staged.write.partitionBy(partition_col).mode("overwrite")
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name))
+        staged = self._stage(name, self._clustered(rows, partition_col, key), partition_col)
+        (staged.write.partitionBy(partition_col).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
 
     # -- progress markers ------------------------------------------------
 
