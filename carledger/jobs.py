@@ -11,12 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carledger.functions import cleaning, payloads
 from carledger.plans import (details, headers, incremental, ingest, lifecycle, messages, monitoring, pages,
                              snapshot, summary)
 from carledger.session import new_work_dir
-from carledger.sources import export, landing
+from carledger.sources import export, landing, sync
 from carledger.sources.store import TableStore
 from carledger.streaming import counts
 from carledger.streaming import ingest as stream_ingest_mod
@@ -397,3 +398,30 @@ def export_delimited(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _exists(spark: SparkSession, path: str) -> bool:
     return TableStore(spark, path).exists("")
+
+
+def keyed_store_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mirror the landing tables, the snapshot, the summary and the markers into a keyed store.
+
+    The target here is a store folder under the working folder; pass a
+    connector format to :func:`carledger.sources.sync.sync_tables` for an
+    external store. The report is read back from the target.
+    """
+    store = _fresh_store(spark, source_dir, "keyed-sync-source")
+    _bootstrap_snapshot(store)
+    incremental.incremental_snapshot(store, RUN_DATE)
+    incremental.write_summary(store, RUN_DATE)
+    target = TableStore(spark, new_work_dir(spark, "keyed-sync-target"))
+    tables = {name: store.read(name) for name in sync.TABLE_KEYS if name != "load_marker"}
+    tables["load_marker"] = store.markers()
+    sync.sync_tables(spark, tables, sync.KeyedTarget(store=target))
+    mirrored = []
+    for name, key in sync.TABLE_KEYS.items():
+        df = target.read(name).drop("_bucket")
+        mirrored.append(df.agg(F.count(F.lit(1)).alias("rows"),
+                               F.count_distinct(*[F.col(k) for k in key]).alias("distinct_keys"))
+                        .select(F.lit(name).alias("table_name"), "rows", "distinct_keys"))
+    out = mirrored[0]
+    for m in mirrored[1:]:
+        out = out.unionByName(m)
+    return out
