@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from carledger.functions import cleaning
 from carledger.functions.dates import utc_day
-from carledger.operators.latest import HEADER_TIE_BREAK, newest_first
+from carledger.operators.latest import newest_first
 from carledger.plans import messages as msg
 from carledger.plans.pages import details_from_pages
 from carledger.sources.store import TableStore
@@ -68,7 +68,7 @@ def ingest_batch(store: TableStore, messages: DataFrame, fetched_pages: DataFram
                  ["kafka_partition", "msg_offset", "pos"], partition_col="day")
     winners = store.stage("winners", _touched_winners(store, decoded))
     headers = store.stage("headers", msg.header_rows(winners, url_prefix))
-    order = [] if header_merge == "replace" else newest_first(["load_time"], HEADER_TIE_BREAK)
+    order = [] if header_merge == "replace" else newest_first(["load_time"])
     store.upsert("raw_header", headers, HEADER_KEY, order)
     details = store.stage("details", stored_details(details_from_pages(headers, fetched_pages)))
     store.upsert("raw_detail", details, HEADER_KEY)
@@ -92,7 +92,7 @@ def header_upsert(store: TableStore, messages: DataFrame, url_prefix: str = clea
     """Merge the messages' header rows into the stored header table, newest write winning."""
     decoded = msg.decode_messages(messages)
     headers = store.stage("headers", msg.header_rows(msg.winning_observations(decoded), url_prefix))
-    store.upsert("raw_header", headers, HEADER_KEY, newest_first(["load_time"], HEADER_TIE_BREAK))
+    store.upsert("raw_header", headers, HEADER_KEY, newest_first(["load_time"]))
     return store.read("raw_header")
 
 

@@ -47,22 +47,21 @@ def build_session(master: str = "local[*]", app_name: str = "carledger",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    When the session names none and runs in local mode, a fresh folder is
-    created and registered, as a test or a laptop run needs. On a cluster an
-    unset folder is an error: a machine-local folder would not survive the
-    loss of the machine.
+    ``spark.checkpoint.dir`` is read first, then the context's checkpoint
+    folder. When neither is set and the session runs in local mode, a fresh
+    folder is registered with ``setCheckpointDir``, as a test or a laptop run
+    needs. On a cluster an unset folder is an error: a machine-local folder
+    would not survive the loss of the machine.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running write jobs")
-        root = tempfile.mkdtemp(prefix="carledger-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="carledger-"))
+        root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
