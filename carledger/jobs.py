@@ -425,3 +425,7 @@ def keyed_store_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     for m in mirrored[1:]:
         out = out.unionByName(m)
     return out
+
+
+def price_cuts_before_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifecycle.price_cuts_before_sale(_daily(spark, source_dir))

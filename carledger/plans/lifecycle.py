@@ -206,3 +206,24 @@ def lifecycle_of_observations(observations: DataFrame, order: list[str]) -> Data
     cleaned = daily.select("listing_id", "load_date", cleaning.clean_price("price").alias("price"),
                            cleaning.is_sold("price").alias("sold"))
     return price_lifecycle(cleaned)
+
+
+def price_cuts_before_sale(daily: DataFrame) -> DataFrame:
+    """For each advert that sold: how many times and by how much its price was cut first.
+
+    Cuts are price changes below zero on days up to the first sold day.
+    ``cut_share`` is the total cut over the first asking price. Both inputs
+    are per-advert aggregates, so the join is one shuffle on the advert key.
+    """
+    sales = (price_lifecycle(daily).where(F.col("sold_date").isNotNull())
+             .select("listing_id", "sold_date", "lead_time_sold", "price_first"))
+    cuts = price_changes(daily).where(F.col("price_change") < 0)
+    joined = sales.join(cuts.select("listing_id", F.col("load_date").alias("cut_date"), "price_change"),
+                        "listing_id", "left")
+    before = F.col("cut_date") <= F.col("sold_date")
+    return (joined.groupBy("listing_id", "sold_date", "lead_time_sold", "price_first").agg(
+        F.count(F.when(before, 1)).alias("cuts_before_sale"),
+        F.coalesce(F.sum(F.when(before, -F.col("price_change").cast("bigint"))), F.lit(0).cast("bigint"))
+        .alias("total_cut"))
+        .select("listing_id", "sold_date", "lead_time_sold", "cuts_before_sale", "total_cut",
+                F.try_divide(F.col("total_cut").cast("double"), F.col("price_first")).alias("cut_share")))
