@@ -33,6 +33,29 @@ def write_json(df: DataFrame, path: str) -> bool:
     return True
 
 
+def write_json_arrays(df: DataFrame, path: str, buckets: int) -> bool:
+    """Write ``df`` as text files that each hold one JSON array of records.
+
+    Rows are hashed into ``buckets`` groups; each group becomes one array
+    in one file, so size ``buckets`` to keep an array within a task's memory.
+    An empty table writes no file.
+    """
+    if df.isEmpty():
+        return False
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+    arrays = (df.withColumn("_bucket", bucket).repartition(buckets, "_bucket")
+              .groupBy("_bucket").agg(F.to_json(F.collect_list(F.struct(*df.columns)), JSON_OPTIONS).alias("value")))
+    arrays.select("value").write.mode("overwrite").text(path)
+    return True
+
+
+def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Records of files written by :func:`write_json_arrays`."""
+    from pyspark.sql.types import ArrayType
+    text = spark.read.text(path)
+    return text.select(F.explode(F.from_json("value", ArrayType(schema), JSON_OPTIONS)).alias("r")).select("r.*")
+
+
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 LANDING_TABLES = ("raw_header", "raw_detail", "ingest_log")
 
@@ -18,9 +19,18 @@ def table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Scan one input table."""
-    return spark.read.parquet(table_path(source_dir, name))
+def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet",
+               options: dict[str, str] | None = None, schema: StructType | str | None = None) -> DataFrame:
+    """Scan one input table; Parquet by default, any Spark source by ``fmt`` and ``options``.
+
+    A declared ``schema`` is applied when the format needs one (JSON, CSV) or
+    to pin column types; Parquet carries its own.
+    """
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    path = table_path(source_dir, name) if fmt == "parquet" else os.path.join(source_dir, name)
+    return reader.load(path)
 
 
 def raw_header(spark: SparkSession, source_dir: str) -> DataFrame:

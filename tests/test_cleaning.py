@@ -86,3 +86,15 @@ def test_url_and_key_round_trip(spark):
     odd = spark.createDataFrame([('"http://a/b.html?x=1&finnkode=77"',), ("http://a/b.html?x=1",),
                                  ("http://a/b.html?finnkode=12ab",)], "u string")
     assert [r[0] for r in odd.select(cleaning.key_from_url("u")).collect()] == [77, None, None]
+
+
+def test_calendar_helpers(spark):
+    from carledger.functions.dates import day_range, days_between_text, utc_day, utc_midnight
+    df = spark.createDataFrame([("2017-01-01", "2017-01-03"), ("2017-01-03", "2017-01-01"),
+                                ("2017-01-01", "1900-01-01")], "a string, b string")
+    out = df.select(F.size(day_range(F.col("a").cast("date"), F.col("b").cast("date"))).alias("n"),
+                    days_between_text(F.col("a"), F.col("b")).alias("d")).collect()
+    assert [(r.n, r.d) for r in out] == [(3, 2), (0, -2), (0, None)]
+    ts = spark.createDataFrame([(dt.datetime(2026, 3, 1, 23, 59, 59, tzinfo=dt.timezone.utc),)], "t timestamp")
+    r = ts.select(utc_day("t").alias("d"), utc_midnight(utc_day("t")).alias("m")).first()
+    assert r.d == dt.date(2026, 3, 1) and r.m == dt.datetime(2026, 3, 1)

@@ -45,3 +45,23 @@ def test_sorted_files_are_in_order(spark, sf_tiny):
 def test_delimited_lines(spark):
     df = spark.createDataFrame([(1, None, 2.4, True, "a|b")], "a bigint, b string, c double, d boolean, e string")
     assert export.delimited_lines(df).first().line == "1|null|2.4|true|a|b"
+
+
+def test_json_array_files_round_trip(spark, sf_tiny):
+    raw = landing.raw_header(spark, sf_tiny)
+    path = os.path.join(new_work_dir(spark, "test-arrays"), "out")
+    assert export.write_json_arrays(raw, path, buckets=3)
+    texts = []
+    for name in sorted(f for f in os.listdir(path) if f.startswith("part-")):
+        with open(os.path.join(path, name), encoding="utf-8") as fh:
+            texts.extend(line for line in fh.read().splitlines() if line)
+    assert 1 <= len(texts) <= 3 and all(t.startswith("[") and t.endswith("]") for t in texts)
+    assert _rows(export.read_json_arrays(spark, path, raw.schema)) == _rows(raw)
+
+
+def test_other_source_formats(spark, sf_tiny):
+    raw = landing.raw_header(spark, sf_tiny)
+    folder = new_work_dir(spark, "test-formats")
+    export.write_json(raw, os.path.join(folder, "raw_header"))
+    back = landing.read_table(spark, folder, "raw_header", fmt="json", options=export.JSON_OPTIONS, schema=raw.schema)
+    assert _rows(back) == _rows(raw)
