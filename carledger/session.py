@@ -95,7 +95,14 @@ def ship_package(spark: SparkSession) -> None:
     if id(sc) in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(carledger.__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="carledger-pkg-"), "carledger.zip")
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        # A shared store the local zip writer cannot reach: build the archive
+        # on the driver; addPyFile serves it to the executors.
+        folder = tempfile.mkdtemp(prefix="carledger-pkg-")
+    else:
+        folder = new_work_dir(spark, "package")
+    archive = os.path.join(folder, "carledger.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:

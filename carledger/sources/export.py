@@ -33,18 +33,19 @@ def write_json(df: DataFrame, path: str) -> bool:
     return True
 
 
-def write_json_arrays(df: DataFrame, path: str, buckets: int) -> bool:
-    """Write ``df`` as text files that each hold one JSON array of records.
+def write_json_arrays(df: DataFrame, path: str, rows_per_array: int = 100_000) -> bool:
+    """Write ``df`` as text lines that each hold one JSON array of at most ``rows_per_array`` records.
 
-    Rows are hashed into ``buckets`` groups; each group becomes one array
-    in one file, so size ``buckets`` to keep an array within a task's memory.
-    An empty table writes no file.
+    Consecutive rows of one input partition form an array (chunks of the
+    monotonically increasing row id), so no array outgrows ``rows_per_array``
+    whatever the keys or repeated rows in the data. An empty table writes no
+    file.
     """
     if df.isEmpty():
         return False
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
-    arrays = (df.withColumn("_bucket", bucket).repartition(buckets, "_bucket")
-              .groupBy("_bucket").agg(F.to_json(F.collect_list(F.struct(*df.columns)), JSON_OPTIONS).alias("value")))
+    chunk = F.floor(F.monotonically_increasing_id() / F.lit(rows_per_array))
+    arrays = (df.withColumn("_chunk", chunk).groupBy("_chunk")
+              .agg(F.to_json(F.collect_list(F.struct(*df.columns)), JSON_OPTIONS).alias("value")))
     arrays.select("value").write.mode("overwrite").text(path)
     return True
 

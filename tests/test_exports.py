@@ -50,12 +50,12 @@ def test_delimited_lines(spark):
 def test_json_array_files_round_trip(spark, sf_tiny):
     raw = landing.raw_header(spark, sf_tiny)
     path = os.path.join(new_work_dir(spark, "test-arrays"), "out")
-    assert export.write_json_arrays(raw, path, buckets=3)
+    assert export.write_json_arrays(raw, path, rows_per_array=500)
     texts = []
     for name in sorted(f for f in os.listdir(path) if f.startswith("part-")):
         with open(os.path.join(path, name), encoding="utf-8") as fh:
             texts.extend(line for line in fh.read().splitlines() if line)
-    assert 1 <= len(texts) <= 3 and all(t.startswith("[") and t.endswith("]") for t in texts)
+    assert len(texts) >= raw.count() / 500 and all(t.startswith("[") and t.endswith("]") for t in texts)
     assert _rows(export.read_json_arrays(spark, path, raw.schema)) == _rows(raw)
 
 
