@@ -275,12 +275,28 @@ def details_from_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- keyed store: ingest, incremental loads, exports --------------------------------
 
 def _fresh_store(spark: SparkSession, source_dir: str, label: str) -> TableStore:
-    """A new store under the working folder, loaded from the landing tables and markers."""
+    """A new store under the working folder, loaded from the landing tables and markers.
+
+    Used by the ingest jobs, which upsert into the landing tables.
+    """
     store = TableStore(spark, new_work_dir(spark, label))
     incremental.import_landing(store, _landing_tables(spark, source_dir), landing.load_marker(spark, source_dir))
     return store
 
 
+def _reading_store(spark: SparkSession, source_dir: str, label: str) -> TableStore:
+    """A new store that reads the landing tables and markers in place.
+
+    Used by jobs that only write derived tables (snapshot, summary, markers):
+    the landing files are attached, not copied.
+    """
+    store = TableStore(spark, new_work_dir(spark, label))
+    for name, df in _landing_tables(spark, source_dir).items():
+        store.attach(name, df)
+    store.attach("load_marker", landing.load_marker(spark, source_dir))
+    return store
+
+
 def ingest_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _fresh_store(spark, source_dir, "ingest-backfill")
     return ingest.ingest_batch(store, landing.advert_messages(spark, source_dir),
@@ -319,7 +335,7 @@ def stream_latest_price(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_markers(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = _fresh_store(spark, source_dir, "load-markers")
+    store = _reading_store(spark, source_dir, "load-markers")
     _bootstrap_snapshot(store)
     incremental.batch_run(store, RUN_DATE, store.path("_exports"))
     return store.markers()
@@ -333,19 +349,19 @@ def _bootstrap_snapshot(store: TableStore) -> None:
 
 
 def incremental_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = _fresh_store(spark, source_dir, "incremental-snapshot")
+    store = _reading_store(spark, source_dir, "incremental-snapshot")
     _bootstrap_snapshot(store)
     return incremental.incremental_snapshot(store, RUN_DATE)
 
 
 def batch_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = _fresh_store(spark, source_dir, "batch-run")
+    store = _reading_store(spark, source_dir, "batch-run")
     _bootstrap_snapshot(store)
     return incremental.batch_run(store, RUN_DATE, store.path("_exports"))
 
 
 def summary_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = _fresh_store(spark, source_dir, "summary-refresh")
+    store = _reading_store(spark, source_dir, "summary-refresh")
     marker = store.marker_day(incremental.SUMMARY_TABLE)
     if marker is not None:
         snap = store.read("ingest_log")
@@ -407,7 +423,7 @@ def keyed_store_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     connector format to :func:`carledger.sources.sync.sync_tables` for an
     external store. The report is read back from the target.
     """
-    store = _fresh_store(spark, source_dir, "keyed-sync-source")
+    store = _reading_store(spark, source_dir, "keyed-sync-source")
     _bootstrap_snapshot(store)
     incremental.incremental_snapshot(store, RUN_DATE)
     incremental.write_summary(store, RUN_DATE)

@@ -44,6 +44,16 @@ class TableStore:
         self.spark = spark
         self.root = root
         self.files_per_partition = files_per_partition
+        self._attached: dict[str, DataFrame] = {}
+
+    def attach(self, name: str, rows: DataFrame) -> None:
+        """Serve reads of ``name`` from ``rows`` (for example landing files) until it is written here.
+
+        Jobs that only read a table, such as the snapshot reading the landing
+        tables, then need no copy of it. Upserting into an attached table is
+        refused: import it with :meth:`create` first.
+        """
+        self._attached[name] = rows
 
     # -- paths and reads -------------------------------------------------
 
@@ -51,6 +61,9 @@ class TableStore:
         return os.path.join(self.root, name)
 
     def exists(self, name: str) -> bool:
+        return name in self._attached or self._written(name)
+
+    def _written(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -58,6 +71,8 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table's rows, without the derived ``day`` partition column of landing tables."""
+        if name in self._attached and not self._written(name):
+            return self._attached[name]
         df = self.spark.read.parquet(self.path(name))
         return df.drop(DERIVED_PARTITION) if DERIVED_PARTITION in df.columns else df
 
@@ -95,7 +110,9 @@ class TableStore:
         if not touched:
             return []
         merged = fresh
-        if self.exists(name):
+        if name in self._attached and not self._written(name):
+            raise ValueError(f"{name} is attached read-only; import it with create() before upserting")
+        if self._written(name):
             old = self._read_partitions(name, partition_col, touched, partition_col in new_rows.columns)
             old = old.withColumn("_new", F.lit(0))
             merged = old.unionByName(fresh)
@@ -142,7 +159,7 @@ class TableStore:
     # -- progress markers ------------------------------------------------
 
     def markers(self) -> DataFrame:
-        return self.spark.read.parquet(self.path(MARKER_TABLE))
+        return self.read(MARKER_TABLE)
 
     def marker_day(self, table_name: str) -> dt.date | None:
         """UTC day of a table's marker, or None when it has none."""
@@ -158,7 +175,8 @@ class TableStore:
             [(name, midnight_instant(as_date(d))) for name, d in days.items()],
             "table_name string, load_date timestamp")
         if self.exists(MARKER_TABLE):
-            old = self.markers().join(new.select("table_name"), "table_name", "left_anti")
+            old = self.markers().select("table_name", "load_date").join(
+                new.select("table_name"), "table_name", "left_anti")
             new = old.unionByName(new)
         self.overwrite(MARKER_TABLE, new)
 

@@ -43,10 +43,12 @@ class KeyedTarget:
              .mode("append").save())
             return
         assert self.store is not None
+        # Several rows of one key in a batch: the newest write wins, as in the store itself.
+        order = [F.col("load_time").desc_nulls_last()] if "load_time" in rows.columns else []
         if "load_date" in rows.columns and dict(rows.dtypes)["load_date"] == "timestamp":
-            self.store.upsert(name, rows, list(key))
+            self.store.upsert(name, rows, list(key), order)
         else:
-            self.store.upsert(name, rows.withColumn("_bucket", F.lit(0)), list(key), partition_col="_bucket")
+            self.store.upsert(name, rows.withColumn("_bucket", F.lit(0)), list(key), order, partition_col="_bucket")
 
 
 def sync_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: KeyedTarget) -> DataFrame:
