@@ -120,3 +120,36 @@ def test_summary_json_round_trip(spark, sf_tiny):
     lines = [r.line for r in jobs.export_delimited(spark, sf_tiny).collect()]
     assert len(lines) == jobs.listing_summary(spark, sf_tiny).count()
     assert all(len(line.split("|")) >= 37 for line in lines)
+
+
+def test_sales_by_location_matches_python(spark, sf_small):
+    rows = jobs.listing_summary(spark, sf_small).collect()
+    groups = collections.defaultdict(list)
+    for r in rows:
+        groups[r.location].append(r)
+    want = {}
+    for loc, rs in groups.items():
+        sold = [r for r in rs if r.sold_date is not None]
+        deltas = [r.price_delta for r in rs if r.price_delta is not None]
+        lasts = sorted(r.price_last for r in rs if r.price_last is not None)
+        want[loc] = (len(rs), len(sold),
+                     None if not sold else round(sum(r.lead_time_sold for r in sold) / len(sold), 6),
+                     None if not deltas else round(sum(deltas) / len(deltas), 6),
+                     None if not lasts else lasts[math.ceil(len(lasts) / 2) - 1])
+    got = {r.location: (r.listings, r.sold_listings,
+                        None if r.avg_lead_time_sold is None else round(r.avg_lead_time_sold, 6),
+                        None if r.avg_price_delta is None else round(r.avg_price_delta, 6), r.median_price_last)
+           for r in jobs.sales_by_location(spark, sf_small).collect()}
+    assert got == want
+
+
+def test_sentinels_leave_no_nulls_but_fuel_colour_and_sale_day(spark, sf_small):
+    out = jobs.summary_with_sentinels(spark, sf_small)
+    allowed = {"drivstoff", "farge", "sold_date"}
+    nulls = out.select([F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in out.columns]).first().asDict()
+    assert {c for c, n in nulls.items() if n} <= allowed
+    base = {r.listing_id: r for r in jobs.listing_summary(spark, sf_small).collect()}
+    for r in out.collect():
+        b = base[r.listing_id]
+        assert r.price_delta == (b.price_last if b.price_last is not None else -1) - (
+            b.price_first if b.price_first is not None else -1)
