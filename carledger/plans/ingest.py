@@ -5,14 +5,16 @@ micro-batch of the streaming ingest, so stream and batch give the same
 tables. Each call
 
 1. decodes the messages, quarantining rejects with a reason;
-2. journals the accepted observations, keyed by (partition, offset,
-   position), so a replayed record is written once;
-3. recomputes, for every advert and day the call touched, the winning
-   observation from the journal of those days, which makes the result
-   independent of how records were split into batches;
-4. upserts, in order, the header rows, the detail rows built from that
-   day's fetched pages (a tombstone when none), and the log rows; and
-5. moves the raw-table markers after those writes.
+2. reduces the accepted observations to the winner per advert and day (the
+   greatest received_at, partition, offset, position) and merges it into a
+   keyed table of winners with the same ordering. Taking a maximum is
+   associative and idempotent, so the winners do not depend on how records
+   were split into batches, and a replayed record changes nothing; the
+   table holds one row per advert and day, however often an advert is sent;
+3. upserts, in order, the header rows of the touched winners, the detail
+   rows built from that day's fetched pages (a tombstone when none), and the
+   log rows; and
+4. moves the raw-table markers after those writes.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from carledger.plans import messages as msg
 from carledger.plans.pages import details_from_pages
 from carledger.sources.store import TableStore
 
-JOURNAL = "observations"
+WINNERS = "observation_winners"
 QUARANTINE = "rejected_messages"
 HEADER_KEY = ["finnkode", "load_date"]
 DETAIL_TEXT_COLUMNS = ["finnkode", "load_date", "load_time", "properties", "equipment",
@@ -45,13 +47,14 @@ def stored_details(details: DataFrame) -> DataFrame:
         "information", "deleted", "url")
 
 
-def _touched_winners(store: TableStore, decoded: DataFrame) -> DataFrame:
-    """Winning observations of the (advert, day) pairs in ``decoded``, over the whole journal."""
-    touched = decoded.select("listing_id", utc_day("received_at").alias("day")).distinct()
-    days = sorted(r[0] for r in touched.select("day").distinct().collect())
-    journal = (store.spark.read.parquet(store.path(JOURNAL)).where(F.col("day").isin(*days))
-               .join(touched, ["listing_id", "day"], "left_semi").drop("day"))
-    return msg.winning_observations(journal)
+def _merge_winners(store: TableStore, decoded: DataFrame) -> DataFrame:
+    """Merge the batch's winners into the winners table; the merged winners of the touched pairs."""
+    batch = msg.winning_observations(decoded)
+    order = [F.col(c).desc() for c in msg.OBSERVATION_ORDER]
+    store.upsert(WINNERS, batch, ["listing_id", "day"], order, partition_col="day")
+    days = sorted(r[0] for r in batch.select("day").distinct().collect())
+    stored = store.spark.read.parquet(store.path(WINNERS)).where(F.col("day").isin(*days))
+    return stored.join(batch.select("listing_id", "day"), ["listing_id", "day"], "left_semi")
 
 
 def ingest_batch(store: TableStore, messages: DataFrame, fetched_pages: DataFrame,
@@ -64,9 +67,7 @@ def ingest_batch(store: TableStore, messages: DataFrame, fetched_pages: DataFram
     decoded = msg.accepted(rows)
     if decoded.isEmpty():
         return store.stage("headers", msg.header_rows(msg.winning_observations(decoded), url_prefix))
-    store.upsert(JOURNAL, decoded.withColumn("day", utc_day("received_at")),
-                 ["kafka_partition", "msg_offset", "pos"], partition_col="day")
-    winners = store.stage("winners", _touched_winners(store, decoded))
+    winners = store.stage("winners", _merge_winners(store, decoded))
     headers = store.stage("headers", msg.header_rows(winners, url_prefix))
     order = [] if header_merge == "replace" else newest_first(["load_time"])
     store.upsert("raw_header", headers, HEADER_KEY, order)
@@ -97,8 +98,8 @@ def header_upsert(store: TableStore, messages: DataFrame, url_prefix: str = clea
 
 
 def stream_written_headers(store: TableStore) -> DataFrame:
-    """The header rows the ingest wrote: stored headers of every journaled (advert, day)."""
-    pairs = (store.spark.read.parquet(store.path(JOURNAL))
-             .select(F.col("listing_id").alias("finnkode"), F.col("day")).distinct())
+    """The header rows the ingest wrote: stored headers of every (advert, day) it has a winner for."""
+    pairs = (store.spark.read.parquet(store.path(WINNERS))
+             .select(F.col("listing_id").alias("finnkode"), F.col("day")))
     headers = store.spark.read.parquet(store.path("raw_header"))
     return headers.join(pairs, ["finnkode", "day"], "left_semi").drop("day")
