@@ -20,8 +20,9 @@ tables. Each call
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carledger.functions import cleaning
@@ -32,6 +33,7 @@ from carledger.plans.pages import details_from_pages
 from carledger.sources.store import TableStore
 
 WINNERS = "observation_winners"
+RUNS = "ingest_runs"
 QUARANTINE = "rejected_messages"
 HEADER_KEY = ["finnkode", "load_date"]
 DETAIL_TEXT_COLUMNS = ["finnkode", "load_date", "load_time", "properties", "equipment",
@@ -58,9 +60,20 @@ def _merge_winners(store: TableStore, decoded: DataFrame) -> DataFrame:
 
 
 def ingest_batch(store: TableStore, messages: DataFrame, fetched_pages: DataFrame,
-                 url_prefix: str = cleaning.DEFAULT_URL_PREFIX, header_merge: str = "replace") -> DataFrame:
-    """Ingest one batch of messages; returns the header rows written (staged)."""
-    rows = store.stage("classified", msg.classified(messages))
+                 url_prefix: str = cleaning.DEFAULT_URL_PREFIX, header_merge: str = "replace",
+                 run_id: str | None = None) -> DataFrame:
+    """Ingest one batch of messages; returns the header rows written (staged).
+
+    Run metrics (elements, accepted, rejected) are observed while the batch is
+    staged, at no extra pass, and appended to the ``ingest_runs`` table.
+    """
+    observation = Observation("ingest")
+    observed = msg.classified(messages).observe(
+        observation, F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("problem").isNull(), 1)).alias("accepted"),
+        F.count(F.when(F.col("problem").isNotNull(), 1)).alias("rejected"))
+    rows = store.stage("classified", observed)
+    _record_run(store, run_id, observation.get)
     quarantined = msg.rejects(rows, with_day=True)
     if not quarantined.isEmpty():
         store.upsert(QUARANTINE, quarantined, ["kafka_partition", "msg_offset", "pos"], partition_col="day")
@@ -79,6 +92,15 @@ def ingest_batch(store: TableStore, messages: DataFrame, fetched_pages: DataFram
     return headers
 
 
+def _record_run(store: TableStore, run_id: str | None, metrics: dict) -> None:
+    run = run_id or uuid.uuid4().hex
+    row = store.spark.createDataFrame(
+        [(run, dt.datetime.now(dt.timezone.utc), int(metrics.get("rows", 0)), int(metrics.get("accepted", 0)),
+          int(metrics.get("rejected", 0)))],
+        "run_id string, finished_at timestamp, rows bigint, accepted bigint, rejected bigint")
+    store.upsert(RUNS, row.withColumn("day", F.to_date("finished_at")), ["run_id"], partition_col="day")
+
+
 def _advance_markers(store: TableStore, names, day: dt.date | None) -> None:
     if day is None:
         return

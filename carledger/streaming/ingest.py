@@ -56,7 +56,7 @@ def batch_writer(store: TableStore, fetched_pages: DataFrame,
     def write(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        ingest_batch(store, batch, fetched_pages, url_prefix)
+        ingest_batch(store, batch, fetched_pages, url_prefix, run_id=f"epoch-{epoch_id}")
     return write
 
 

@@ -50,3 +50,14 @@ def test_running_counts_equal_batch_counts(spark, sf_tiny):
     for r in dec:
         assert out[r.d][1:3] == (r.n, r.l)
     assert sum(v[3] for v in out.values()) == msg.rejected_messages(m).count()
+
+
+def test_ingest_records_run_metrics(spark, sf_tiny):
+    store = jobs._fresh_store(spark, sf_tiny, "test-runs")
+    ingest.ingest_batch(store, landing.advert_messages(spark, sf_tiny), landing.fetched_pages(spark, sf_tiny),
+                        run_id="backfill-1")
+    run = store.read("ingest_runs").where("run_id = 'backfill-1'").first()
+    from carledger.plans import messages as msg
+    rows = msg.classified(landing.advert_messages(spark, sf_tiny))
+    assert (run.rows, run.accepted, run.rejected) == (
+        rows.count(), rows.where("problem is null").count(), rows.where("problem is not null").count())
