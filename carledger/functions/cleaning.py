@@ -85,11 +85,20 @@ def listing_url(key: Column | str, prefix: str = DEFAULT_URL_PREFIX) -> Column:
     return F.concat(F.lit(prefix), _c(key).cast("bigint").cast("string"))
 
 
+def url_param(url: Column | str, name: str) -> Column:
+    """Raw value of query parameter ``name`` in a URL (double quotes removed first), else NULL.
+
+    Read with a pattern rather than a URL parser, so an address with
+    characters a strict parser rejects still yields its parameter.
+    """
+    unquoted = F.replace(_c(url), F.lit('"'), F.lit(""))
+    pattern = rf"[?&]{name}=([^&#]*)"
+    return F.when(unquoted.rlike(pattern), F.regexp_extract(unquoted, pattern, 1))
+
+
 def key_from_url(url: Column | str) -> Column:
     """Advert key from the ``finnkode`` query parameter, any number of digits."""
-    unquoted = F.replace(_c(url), F.lit('"'), F.lit(""))
-    param = F.try_parse_url(unquoted, F.lit("QUERY"), F.lit("finnkode"))
-    return digits_to_key(param)
+    return digits_to_key(url_param(url, "finnkode"))
 
 
 HEADER_COLUMNS = ["listing_id", "load_date", "load_time", "title", "location",

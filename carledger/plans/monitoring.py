@@ -83,7 +83,7 @@ def landing_duplicates(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _url_mismatch() -> Column:
     """The url's finnkode parameter (quotes removed) is absent or differs from the key."""
-    param = F.try_parse_url(F.replace(F.col("url"), F.lit('"'), F.lit("")), F.lit("QUERY"), F.lit("finnkode"))
+    param = cleaning.url_param(F.col("url"), "finnkode")
     return F.col("url").isNotNull() & F.coalesce(param != F.col("finnkode").cast("string"), F.lit(True))
 
 
