@@ -101,10 +101,6 @@ def key_from_url(url: Column | str) -> Column:
     return digits_to_key(url_param(url, "finnkode"))
 
 
-HEADER_COLUMNS = ["listing_id", "load_date", "load_time", "title", "location",
-                  "year", "km", "price", "sold", "url"]
-
-
 def clean_headers(raw: DataFrame, marker: str = SOLD_MARKER) -> DataFrame:
     """Row-for-row cleaning of a raw header table into typed columns."""
     return raw.select(

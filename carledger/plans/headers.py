@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carledger.functions import cleaning
-from carledger.functions.dates import as_date, before_day_end, midnight_instant, utc_day
-from carledger.operators.latest import daily_headers, latest_per_key, newest_first
+from carledger.functions.dates import as_date, before_day_end, midnight_instant
+from carledger.operators.latest import daily_headers, latest_per_key
 
 RAW_HEADER_COLUMNS = ["finnkode", "load_date", "load_time", "title", "location",
                       "year", "km", "price", "url"]
@@ -61,10 +60,6 @@ def default_lookup_keys(raw_header: DataFrame, promoted: int = 9000001, others:
     return smallest.unionByName(promoted_row).select(F.col("finnkode").alias("listing_id"))
 
 
-def keys_frame(spark, keys: Iterable[int]) -> DataFrame:
-    return spark.createDataFrame([(int(k),) for k in keys], "listing_id bigint")
-
-
 def listing_urls(ingest_log: DataFrame, prefix: str = cleaning.DEFAULT_URL_PREFIX) -> DataFrame:
     """Page address of every logged advert."""
     keys = ingest_log.select(F.col("finnkode").cast("bigint").alias("listing_id")).distinct()
@@ -90,11 +85,3 @@ def day_slice(ingest_log: DataFrame, day: dt.date | str) -> DataFrame:
     return (rows.groupBy(F.col("finnkode").cast("bigint").alias("listing_id"))
             .agg(F.count(F.lit(1)).alias("log_rows"))
             .select("listing_id", F.lit(d).alias("load_date"), "log_rows"))
-
-
-def with_day(df: DataFrame, ts: str = "load_date", name: str = "day") -> DataFrame:
-    return df.withColumn(name, utc_day(ts))
-
-
-def newest_header_order() -> list:
-    return newest_first(["load_time"], ("title", "location", "year", "km", "price", "url"))

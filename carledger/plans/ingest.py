@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carledger.functions import cleaning
-from carledger.functions.dates import utc_day
 from carledger.operators.latest import newest_first
 from carledger.plans import messages as msg
 from carledger.plans.pages import details_from_pages
@@ -36,8 +35,6 @@ WINNERS = "observation_winners"
 RUNS = "ingest_runs"
 QUARANTINE = "rejected_messages"
 HEADER_KEY = ["finnkode", "load_date"]
-DETAIL_TEXT_COLUMNS = ["finnkode", "load_date", "load_time", "properties", "equipment",
-                       "information", "deleted", "url"]
 
 
 def stored_details(details: DataFrame) -> DataFrame:

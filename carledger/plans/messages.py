@@ -27,7 +27,6 @@ NUMBER_TYPES = r"\A(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 DECODED_COLUMNS = ["kafka_partition", "msg_offset", "pos", "received_at", "listing_id",
                    "location", "title", "year", "km", "price"]
-REJECT_COLUMNS = ["kafka_partition", "msg_offset", "pos", "reason", "raw_key"]
 
 
 def records(messages: DataFrame) -> DataFrame:
