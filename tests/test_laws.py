@@ -93,7 +93,7 @@ def test_latest_price_stream_equals_batch(spark, sf_tiny):
 
 
 def test_batch_run_is_repeatable_and_equals_summary(spark, sf_tiny):
-    store = jobs._fresh_store(spark, sf_tiny, "test-batch-run")
+    store = jobs._reading_store(spark, sf_tiny, "test-batch-run")
     jobs._bootstrap_snapshot(store)
     out = store.path("_exports")
     first = _rows(incremental.batch_run(store, jobs.RUN_DATE, out))
@@ -106,7 +106,7 @@ def test_batch_run_is_repeatable_and_equals_summary(spark, sf_tiny):
 
 
 def test_summary_refresh_merges_to_the_full_summary(spark, sf_tiny):
-    store = jobs._fresh_store(spark, sf_tiny, "test-refresh")
+    store = jobs._reading_store(spark, sf_tiny, "test-refresh")
     marker = store.marker_day("listing_summary")
     store.overwrite("listing_summary", summary.summary_as_of(
         store.read("ingest_log"), store.read("raw_header"), store.read("raw_detail"), marker))
