@@ -218,8 +218,8 @@ def landing_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def landing_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rule violations, also written to a quarantine table under the working folder."""
     problems = monitoring.landing_validation(_landing_tables(spark, source_dir))
-    path = new_work_dir(spark, "landing-validation")
-    problems.write.mode("overwrite").parquet(path)
+    path = f"{new_work_dir(spark, 'landing-validation')}/quarantine"
+    problems.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -245,8 +245,8 @@ def decode_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 def rejected_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejects, also written to a quarantine table under the working folder."""
     rejects = messages.rejected_messages(landing.advert_messages(spark, source_dir))
-    path = new_work_dir(spark, "rejected-messages")
-    rejects.write.mode("overwrite").parquet(path)
+    path = f"{new_work_dir(spark, 'rejected-messages')}/quarantine"
+    rejects.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

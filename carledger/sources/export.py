@@ -4,12 +4,16 @@ Every export is one distributed write: no table, day or file passes through
 the driver. Per-day exports partition the write by a copy of the day, so
 each record keeps its own ``load_date``, and then give each day's folder its
 published name (``<prefix>yyyy-MM-dd``) with a metadata-only rename.
+
+Exports never delete: a target that already holds a finished export is left
+as it is and the write is skipped, so re-running a job changes no export.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,18 +22,28 @@ from pyspark.sql.types import StructType
 from carledger.functions.dates import utc_day
 
 EXPORT_DAY = "export_date"
+BY_DAY_MARKER = "_EXPORTED"
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd",
                 "ignoreNullFields": "true"}
 
 
+DONE_MARKER = "_SUCCESS"
+
+
+def finished(spark: SparkSession, path: str, marker: str = DONE_MARKER) -> bool:
+    """Whether ``path`` already holds a finished export."""
+    fs, jvm = _fs(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, marker))))
+
+
 def write_json(df: DataFrame, path: str) -> bool:
     """Write ``df`` as JSON Lines under ``path``; an empty table writes no file.
 
     Returns whether anything was written.
     """
-    if df.isEmpty():
+    if finished(df.sparkSession, path) or df.isEmpty():
         return False
-    df.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+    df.write.mode("errorifexists").options(**JSON_OPTIONS).json(path)
     return True
 
 
@@ -41,12 +55,12 @@ def write_json_arrays(df: DataFrame, path: str, rows_per_array: int = 100_000) -
     whatever the keys or repeated rows in the data. An empty table writes no
     file.
     """
-    if df.isEmpty():
+    if finished(df.sparkSession, path) or df.isEmpty():
         return False
     chunk = F.floor(F.monotonically_increasing_id() / F.lit(rows_per_array))
     arrays = (df.withColumn("_chunk", chunk).groupBy("_chunk")
               .agg(F.to_json(F.collect_list(F.struct(*df.columns)), JSON_OPTIONS).alias("value")))
-    arrays.select("value").write.mode("overwrite").text(path)
+    arrays.select("value").write.mode("errorifexists").text(path)
     return True
 
 
@@ -74,10 +88,10 @@ def write_json_by_day(df: DataFrame, folder: str, prefix: str, ts_col: str = "lo
     group folders written.
     """
     spark = df.sparkSession
-    if df.isEmpty():
+    if finished(spark, folder, BY_DAY_MARKER) or df.isEmpty():
         return []
-    staging = os.path.join(folder, "_by_day")
-    (df.withColumn(EXPORT_DAY, utc_day(ts_col)).repartition(F.col(EXPORT_DAY)).write.mode("overwrite")
+    staging = os.path.join(folder, f"_by_day-{uuid.uuid4().hex[:12]}")
+    (df.withColumn(EXPORT_DAY, utc_day(ts_col)).repartition(F.col(EXPORT_DAY)).write.mode("errorifexists")
        .partitionBy(EXPORT_DAY).options(**JSON_OPTIONS).json(staging))
     fs, jvm = _fs(spark, staging)
     written = []
@@ -86,8 +100,10 @@ def write_json_by_day(df: DataFrame, folder: str, prefix: str, ts_col: str = "lo
         m = re.fullmatch(rf"{EXPORT_DAY}=(\d{{4}}-\d{{2}}-\d{{2}})", name)
         if status.isDirectory() and m:
             target = os.path.join(folder, f"{prefix}{m.group(1)}")
-            fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(target))
+            if not fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(target)):
+                raise RuntimeError(f"could not publish {target}")
             written.append(target)
+    fs.create(jvm.org.apache.hadoop.fs.Path(os.path.join(folder, BY_DAY_MARKER))).close()
     return sorted(written)
 
 
@@ -105,7 +121,9 @@ def write_sorted_json(df: DataFrame, path: str, order: list[str]) -> None:
     A global sort range-partitions the rows, and part files are numbered in
     range order.
     """
-    df.orderBy(*order).write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+    if finished(df.sparkSession, path):
+        return
+    df.orderBy(*order).write.mode("errorifexists").options(**JSON_OPTIONS).json(path)
 
 
 def delimited_lines(df: DataFrame, sep: str = "|") -> DataFrame:
@@ -121,7 +139,8 @@ def delimited_lines(df: DataFrame, sep: str = "|") -> DataFrame:
 
 
 def write_text(lines: DataFrame, path: str) -> None:
-    lines.write.mode("overwrite").text(path)
+    if not finished(lines.sparkSession, path):
+        lines.write.mode("errorifexists").text(path)
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:

@@ -92,14 +92,22 @@ def test_latest_price_stream_equals_batch(spark, sf_tiny):
     assert got == want
 
 
+def _files(folder):
+    import os
+    return sorted((root, tuple(sorted(files))) for root, _, files in os.walk(folder))
+
+
 def test_batch_run_is_repeatable_and_equals_summary(spark, sf_tiny):
     store = jobs._reading_store(spark, sf_tiny, "test-batch-run")
     jobs._bootstrap_snapshot(store)
     out = store.path("_exports")
     first = _rows(incremental.batch_run(store, jobs.RUN_DATE, out))
     snap_before = _rows(store.read("listing_daily"))
+    files_before = _files(out)
     second = _rows(incremental.batch_run(store, jobs.RUN_DATE, out))
     assert first == second
+    assert _files(out) == files_before
+    assert any(f.endswith("raw_header_2026-04-30") for f, _ in files_before)
     assert _rows(store.read("listing_daily")) == snap_before
     assert first == _rows(jobs.listing_summary(spark, sf_tiny))
     assert store.marker_day("listing_summary") == jobs.RUN_DATE
