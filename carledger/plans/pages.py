@@ -127,12 +127,16 @@ def details_from_pages(header_rows: DataFrame, fetched_pages: DataFrame) -> Data
 
     ``header_rows`` has ``finnkode``, ``load_date`` (midnight TIMESTAMP),
     ``load_time`` and ``url``. Only attempts whose address and day some header
-    asks for are resolved and parsed: a semi join prunes the page table first.
+    asks for are resolved and parsed: a semi join on (address, day) prunes the
+    attempts before the per-day dedupe, so a micro-batch touches only its own
+    pages.
     """
     wanted = header_rows.select(cleaning.clean_url("url").alias("url"),
                                 utc_day("load_date").alias("load_date")).distinct()
-    resolved = resolve_fetches(fetched_pages)
-    resolved = resolved.join(wanted, ["url", "load_date"], "left_semi")
+    attempts = (fetched_pages.withColumn("_day", utc_day("fetched_at"))
+                .join(wanted.withColumnRenamed("load_date", "_day"), ["url", "_day"], "left_semi")
+                .drop("_day"))
+    resolved = resolve_fetches(attempts)
     pages = (extract_pages(resolved, keep_fetch_time=True)
              .withColumnRenamed("url", "page_url").withColumnRenamed("load_date", "page_day"))
     h = header_rows.select("finnkode", "load_date", "load_time",
