@@ -80,13 +80,15 @@ def decode_information(text: Column) -> Column:
     return F.when(~plain.isin(*PLACEHOLDER_TEXT), plain)
 
 
-def decode_payloads(df: DataFrame, live: Column | None = None) -> DataFrame:
+def decode_payloads(df: DataFrame, live: Column | None = None, exclude_keys: tuple[str, ...] = (),
+                    exclude_items: tuple[str, ...] = ()) -> DataFrame:
     """Replace the ``properties``, ``equipment`` and ``information`` text columns by decoded ones.
 
     Decoding runs in three projections (repair and parse, rebuild, placeholder
     checks) so that each parse happens once per row: Spark does not inline a
     costly expression into a later projection that refers to it twice. Rows
-    where ``live`` is false get NULL payloads.
+    where ``live`` is false get NULL payloads. ``exclude_keys`` and
+    ``exclude_items`` drop property names and equipment items from the result.
     """
     keep = [c for c in df.columns if c not in ("properties", "equipment", "information")]
     ok = F.lit(True) if live is None else F.coalesce(live, F.lit(False))
@@ -106,20 +108,27 @@ def decode_payloads(df: DataFrame, live: Column | None = None) -> DataFrame:
     placeholder = F.lit(False)
     for p in PLACEHOLDER_EQUIPMENT:
         placeholder = placeholder | (F.col("_ea") == F.array(*[F.lit(x) for x in p]))
+    props = F.col("_pm")
+    if exclude_keys:
+        props = F.map_filter(props, lambda k, v: ~k.isin(*exclude_keys))
+    items = F.array_sort(F.array_distinct("_ea"))
+    if exclude_items:
+        items = F.array_except(items, F.array(*[F.lit(i) for i in exclude_items]))
     return rebuilt.select(
         *keep,
-        F.when(~F.coalesce(_is_placeholder_map(F.col("_pm")), F.lit(False)), F.col("_pm")).alias("properties"),
-        F.when(~F.coalesce(placeholder, F.lit(False)), F.array_sort(F.array_distinct("_ea"))).alias("equipment"),
+        F.when(~F.coalesce(_is_placeholder_map(F.col("_pm")), F.lit(False)), props).alias("properties"),
+        F.when(~F.coalesce(placeholder, F.lit(False)), items).alias("equipment"),
         F.when(~F.col("_it").isin(*PLACEHOLDER_TEXT), F.col("_it")).alias("information"),
     )
 
 
-def decode_details(raw_detail: DataFrame) -> DataFrame:
+def decode_details(raw_detail: DataFrame, exclude_keys: tuple[str, ...] = (),
+                   exclude_items: tuple[str, ...] = ()) -> DataFrame:
     """Row-for-row decoding of a detail table; a tombstone's payloads are all NULL."""
     rows = raw_detail.select(
         F.col("finnkode").cast("bigint").alias("listing_id"),
         utc_day("load_date").alias("load_date"),
         "load_time", "properties", "equipment", "information", "deleted",
     )
-    out = decode_payloads(rows, ~F.col("deleted"))
+    out = decode_payloads(rows, ~F.col("deleted"), exclude_keys, exclude_items)
     return out.select("listing_id", "load_date", "load_time", "properties", "equipment", "information", "deleted")

@@ -90,3 +90,15 @@ def test_upholstery_and_service_book(spark):
     out = df.select(*feature_columns(F.lit(None).cast("map<string,string>"), F.col("e"), F.col("i"))).collect()
     assert [(r.skinninterior, r.servicehefte) for r in out] == [
         ("Delskinn", True), ("Skinnseter", False), ("Tøyseter", True)]
+
+
+def test_exclusions_and_rule_override(spark):
+    from carledger.functions.payloads import decode_payloads
+    df = spark.createDataFrame([('{"A":"1","B":"2"}', '["x","Xenonlys","y"]', "t")],
+                               "properties string, equipment string, information string")
+    r = decode_payloads(df, exclude_keys=("B",), exclude_items=("y",)).first()
+    assert r.properties == {"A": "1"} and r.equipment == ["Xenonlys", "x"]
+    f = df.select(decode_equipment(F.col("equipment")).alias("e")).select(
+        *feature_columns(F.lit(None).cast("map<string,string>"), F.col("e"), F.lit(None).cast("string"),
+                         {"xenon": ("Xenon", "Xenonlys")})).first()
+    assert f.xenon is True
