@@ -274,12 +274,16 @@ def details_from_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- keyed store: ingest, incremental loads, exports --------------------------------
 
-def _fresh_store(spark: SparkSession, source_dir: str, label: str) -> TableStore:
+# Key-hash sub-partitions per day for stores that a stream updates in small batches.
+STREAM_KEY_BUCKETS = 8
+
+
+def _fresh_store(spark: SparkSession, source_dir: str, label: str, key_buckets: int = 1) -> TableStore:
     """A new store under the working folder, loaded from the landing tables and markers.
 
     Used by the ingest jobs, which upsert into the landing tables.
     """
-    store = TableStore(spark, new_work_dir(spark, label))
+    store = TableStore(spark, new_work_dir(spark, label), key_buckets=key_buckets)
     incremental.import_landing(store, _landing_tables(spark, source_dir), landing.load_marker(spark, source_dir))
     return store
 
@@ -310,7 +314,7 @@ def header_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the streaming ingest over the stored messages until drained; the header rows it wrote."""
-    store = _fresh_store(spark, source_dir, "stream-ingest")
+    store = _fresh_store(spark, source_dir, "stream-ingest", STREAM_KEY_BUCKETS)
     stream = stream_ingest_mod.read_message_files(spark, source_dir, "advert_messages.parquet")
     query = stream_ingest_mod.start_ingest(store, stream, landing.fetched_pages(spark, source_dir),
                                            store.path("_checkpoint"), available_now=True)

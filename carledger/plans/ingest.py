@@ -29,7 +29,7 @@ from carledger.functions import cleaning
 from carledger.operators.latest import newest_first
 from carledger.plans import messages as msg
 from carledger.plans.pages import details_from_pages
-from carledger.sources.store import TableStore
+from carledger.sources.store import KEY_BUCKET, TableStore
 
 WINNERS = "observation_winners"
 RUNS = "ingest_runs"
@@ -52,7 +52,7 @@ def _merge_winners(store: TableStore, decoded: DataFrame) -> DataFrame:
     order = [F.col(c).desc() for c in msg.OBSERVATION_ORDER]
     store.upsert(WINNERS, batch, ["listing_id", "day"], order, partition_col="day")
     days = sorted(r[0] for r in batch.select("day").distinct().collect())
-    stored = store.spark.read.parquet(store.path(WINNERS)).where(F.col("day").isin(*days))
+    stored = store.spark.read.parquet(store.path(WINNERS)).where(F.col("day").isin(*days)).drop(KEY_BUCKET)
     return stored.join(batch.select("listing_id", "day"), ["listing_id", "day"], "left_semi")
 
 
@@ -121,4 +121,4 @@ def stream_written_headers(store: TableStore) -> DataFrame:
     pairs = (store.spark.read.parquet(store.path(WINNERS))
              .select(F.col("listing_id").alias("finnkode"), F.col("day")))
     headers = store.spark.read.parquet(store.path("raw_header"))
-    return headers.join(pairs, ["finnkode", "day"], "left_semi").drop("day")
+    return headers.join(pairs, ["finnkode", "day"], "left_semi").drop("day", KEY_BUCKET)

@@ -33,17 +33,25 @@ from carledger.functions.dates import as_date, midnight_instant, utc_day
 
 MARKER_TABLE = "load_marker"
 DERIVED_PARTITION = "day"
+KEY_BUCKET = "key_bucket"
 
 
 class TableStore:
     """A folder of keyed, day-partitioned Parquet tables."""
 
-    def __init__(self, spark: SparkSession, root: str, files_per_partition: int = 1):
+    def __init__(self, spark: SparkSession, root: str, files_per_partition: int = 1, key_buckets: int = 1):
         """``files_per_partition`` sets how many files one partition (day) is written as;
-        raise it so that one file holds roughly 128-512 MB at the data's scale."""
+        raise it so that one file holds roughly 128-512 MB at the data's scale.
+
+        ``key_buckets`` splits each day partition into that many sub-partitions
+        by a hash of the key, so an upsert rewrites only the (day, bucket)
+        partitions its rows fall in; raise it for stores that many small
+        batches (a stream) update. Both settings belong to the store: keep
+        them fixed for its lifetime."""
         self.spark = spark
         self.root = root
         self.files_per_partition = files_per_partition
+        self.key_buckets = key_buckets
         self._attached: dict[str, DataFrame] = {}
 
     def attach(self, name: str, rows: DataFrame) -> None:
@@ -74,13 +82,24 @@ class TableStore:
         if name in self._attached and not self._written(name):
             return self._attached[name]
         df = self.spark.read.parquet(self.path(name))
-        return df.drop(DERIVED_PARTITION) if DERIVED_PARTITION in df.columns else df
+        return df.drop(*[c for c in (DERIVED_PARTITION, KEY_BUCKET) if c in df.columns])
 
-    def _read_partitions(self, name: str, partition_col: str, values: Sequence[dt.date],
+    def _read_partitions(self, name: str, partition_col: str, parts: Sequence[tuple],
                          keep_partition: bool) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name)).where(F.col(partition_col).isin(*values))
+        df = self.spark.read.parquet(self.path(name))
+        if KEY_BUCKET in df.columns:
+            cond = None
+            for value, bucket in parts:
+                c = (F.col(partition_col) == F.lit(value)) & (F.col(KEY_BUCKET) == F.lit(bucket))
+                cond = c if cond is None else cond | c
+            df = df.where(cond).drop(KEY_BUCKET)
+        else:
+            df = df.where(F.col(partition_col).isin(*sorted({v for v, _ in parts})))
         return df if keep_partition else df.drop(partition_col)
 
+    def _bucket(self, rows: DataFrame, key: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(self.key_buckets)).cast("int")
+
     # -- writes ----------------------------------------------------------
 
     def create(self, name: str, rows: DataFrame, key: Sequence[str], order: Sequence[Column],
@@ -92,8 +111,8 @@ class TableStore:
         kept = _one_per_key(rows, key, order)
         if partition_col not in kept.columns:
             kept = kept.withColumn(partition_col, _partition_value(partition_col, kept))
-        self._clustered(kept, partition_col, key).write.partitionBy(partition_col).mode("overwrite") \
-            .parquet(self.path(name))
+        kept, cols = self._with_bucket(kept, partition_col, key)
+        self._clustered(kept, cols, key).write.partitionBy(*cols).mode("overwrite").parquet(self.path(name))
 
     def upsert(self, name: str, new_rows: DataFrame, key: Sequence[str], order: Sequence[Column] = (),
                partition_col: str = DERIVED_PARTITION) -> list[dt.date]:
@@ -105,15 +124,17 @@ class TableStore:
         """
         part = _partition_value(partition_col, new_rows)
         fresh = new_rows.withColumn("_new", F.lit(1))
-        touched = sorted(r[0] for r in fresh.select(part.alias("_p")).distinct().collect()
-                         if r[0] is not None)
+        bucket = self._bucket(new_rows, key) if self.key_buckets > 1 else F.lit(0)
+        parts = sorted({(r[0], r[1]) for r in fresh.select(part.alias("_p"), bucket.alias("_b"))
+                        .distinct().collect() if r[0] is not None})
+        touched = sorted({p for p, _ in parts})
         if not touched:
             return []
         merged = fresh
         if name in self._attached and not self._written(name):
             raise ValueError(f"{name} is attached read-only; import it with create() before upserting")
         if self._written(name):
-            old = self._read_partitions(name, partition_col, touched, partition_col in new_rows.columns)
+            old = self._read_partitions(name, partition_col, parts, partition_col in new_rows.columns)
             old = old.withColumn("_new", F.lit(0))
             merged = old.unionByName(fresh)
         kept = _one_per_key(merged, key, [*order, F.col("_new").desc()]).drop("_new")
@@ -133,27 +154,34 @@ class TableStore:
         """
         return self._stage(name, rows)
 
-    def _stage(self, name: str, rows: DataFrame, partition_col: str | None = None) -> DataFrame:
+    def _stage(self, name: str, rows: DataFrame, partition_cols: Sequence[str] = ()) -> DataFrame:
         stage = os.path.join(self.root, "_staging", f"{name}-{uuid.uuid4().hex[:12]}")
-        writer = rows.write.mode("overwrite")
-        if partition_col:
-            writer = writer.partitionBy(partition_col)
+        writer = rows.write.mode("errorifexists")
+        if partition_cols:
+            writer = writer.partitionBy(*partition_cols)
         writer.parquet(stage)
         return self.spark.read.parquet(stage)
 
-    def _clustered(self, rows: DataFrame, partition_col: str, key: Sequence[str]) -> DataFrame:
-        """Group rows so each partition value is written as ``files_per_partition`` files."""
+    def _with_bucket(self, rows: DataFrame, partition_col: str, key: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        if self.key_buckets <= 1:
+            return rows, [partition_col]
+        return rows.withColumn(KEY_BUCKET, self._bucket(rows, key)), [partition_col, KEY_BUCKET]
+
+    def _clustered(self, rows: DataFrame, partition_cols: Sequence[str], key: Sequence[str]) -> DataFrame:
+        """Group rows so each partition is written as ``files_per_partition`` files."""
+        cols = [F.col(c) for c in partition_cols]
         if self.files_per_partition <= 1:
-            return rows.repartition(F.col(partition_col))
+            return rows.repartition(*cols)
         spread = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(self.files_per_partition))
-        return rows.repartition(F.col(partition_col), spread)
+        return rows.repartition(*cols, spread)
 
     def _write(self, name: str, rows: DataFrame, partition_col: str, key: Sequence[str]) -> None:
         """Stage the merged partitions, then overwrite exactly those partitions of the table."""
         if partition_col not in rows.columns:
             rows = rows.withColumn(partition_col, _partition_value(partition_col, rows))
-        staged = self._stage(name, self._clustered(rows, partition_col, key), partition_col)
-        (staged.write.partitionBy(partition_col).mode("overwrite")
+        rows, cols = self._with_bucket(rows, partition_col, key)
+        staged = self._stage(name, self._clustered(rows, cols, key), cols)
+        (staged.write.partitionBy(*cols).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
 
     # -- progress markers ------------------------------------------------

@@ -88,3 +88,23 @@ def test_pending_days(spark, sf_tiny):
     marker = spark.createDataFrame([("listing_daily", ts(10))], "table_name string, load_date timestamp")
     log = landing.ingest_log(spark, sf_tiny)
     assert incremental.pending_days(marker, log, "2026-01-09").count() == 0
+
+
+def test_key_buckets_rewrite_only_touched_buckets(spark):
+    plain = TableStore(spark, new_work_dir(spark, "test-plain"))
+    split = TableStore(spark, new_work_dir(spark, "test-buckets"), key_buckets=4)
+    old = spark.createDataFrame([(k, ts(1), ts(1, 5), f"v{k}") for k in range(1, 41)], SCHEMA)
+    new = spark.createDataFrame([(7, ts(1), ts(1, 9), "new"), (99, ts(1), ts(1, 9), "added")], SCHEMA)
+    for store in (plain, split):
+        store.create("t", old, ["finnkode", "load_date"], newest_first(["load_time"]))
+    day = os.path.join(split.path("t"), "day=2026-01-01")
+    buckets = sorted(os.listdir(day))
+    before = {b: sorted(os.listdir(os.path.join(day, b))) for b in buckets if b.startswith("key_bucket=")}
+    for store in (plain, split):
+        store.upsert("t", new, ["finnkode", "load_date"], newest_first(["load_time"]))
+    after = {b: sorted(os.listdir(os.path.join(day, b))) for b in before}
+    changed = [b for b in before if before[b] != after.get(b)]
+    assert 1 <= len(changed) <= 2 < len(before)
+    plain_rows = sorted(tuple(r) for r in plain.read("t").collect())
+    split_rows = sorted(tuple(r) for r in split.read("t").collect())
+    assert split_rows == plain_rows and len(split_rows) == 41

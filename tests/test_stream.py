@@ -23,7 +23,7 @@ def test_stream_equals_batch_across_restart(spark, sf_tiny):
     pages = landing.fetched_pages(spark, sf_tiny)
     ingest.ingest_batch(batch, msgs, pages)
 
-    live = jobs._fresh_store(spark, sf_tiny, "test-live")
+    live = jobs._fresh_store(spark, sf_tiny, "test-live", key_buckets=jobs.STREAM_KEY_BUCKETS)
     inbox, checkpoint = live.path("_inbox"), live.path("_checkpoint")
     for i in range(3):
         part = msgs.where(F.pmod("msg_offset", F.lit(3)) == i)
