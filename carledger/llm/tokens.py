@@ -26,6 +26,7 @@ BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
 #: How byte-level tokenizers split a piece further.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+MARKS = ".,;:!?|*#$%&"
 CHUNK_CHARS = 1 << 20
 CACHE_ENTRIES = 1 << 20
 _TOKENIZERS: dict[str, "Lengths"] = {}
@@ -180,6 +181,24 @@ def _frequent_lengths(texts: DataFrame, tokenizer_file: str, frequent: int, samp
     return dict(zip(pieces, map(len, load_encoder(tokenizer_file)[0](pieces))))
 
 
+class PieceIds(dict):
+    """Packed ids by piece, encoded when first asked for.
+
+    A word and the marks after it are split by the tokenizer in any case, so
+    they are looked up apart before the piece is encoded as a whole.
+    """
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        word = piece.rstrip(MARKS)
+        apart = len(word) < len(piece) and word[-1:].isalpha()
+        value = self[piece] = self[word] + self[piece[len(word):]] if apart else self.encode(piece)
+        return value
+
+
 class TokenIds:
     """Token ids of texts as packed little-endian integers, with a bounded cache of pieces."""
 
@@ -188,7 +207,8 @@ class TokenIds:
         self.by_piece = splits_at_blanks(tokenizer_file)
         self.ranked = ranked_encoder(tokenizer_file) if self.by_piece else None
         self.type, self.code = ("<u2", "H") if self.vocabulary <= 1 << 16 else ("<u4", "I")
-        self.cache: dict[str, bytes] = {}
+        encode = self.ranked or (lambda piece: self.encode_texts([piece])[0])
+        self.cache = PieceIds(lambda piece: self.pack(encode(piece)))
 
     @classmethod
     def shared(cls, tokenizer_file: str) -> "TokenIds":
@@ -207,12 +227,9 @@ class TokenIds:
         if not self.by_piece:
             return self.packed(texts)
         whole = [i for i, t in enumerate(texts) if any(s in t for s in self.special)]
-        pieces = [PIECES.findall(t) for t in texts]
         if len(self.cache) > CACHE_ENTRIES:
-            self.cache = {}
-        new = list(set().union(*pieces).difference(self.cache))
-        self.cache.update(zip(new, map(self.pack, map(self.ranked, new)) if self.ranked else self.packed(new)))
-        encoded = [b"".join(map(self.cache.__getitem__, ps)) for ps in pieces]
+            self.cache.clear()
+        encoded = [b"".join(map(self.cache.__getitem__, PIECES.findall(t))) for t in texts]
         for i, ids in zip(whole, self.packed([texts[i] for i in whole])):
             encoded[i] = ids
         return encoded
