@@ -33,6 +33,20 @@ def repair_text(c: Column) -> Column:
     return F.regexp_replace(c, QUOTED_JSON, "$1")
 
 
+def one_value(text: Column) -> Column:
+    """Whether the text is exactly one JSON value, with nothing after it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
+def _parsed_map(text: Column) -> Column:
+    return F.when(one_value(text), F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"}))
+
+
+def _parsed_text(text: Column) -> Column:
+    """A JSON string literal decoded, else the text itself."""
+    return F.coalesce(F.when(text.rlike(JSON_STRING) & one_value(text), F.get_json_object(text, "$")), text)
+
+
 def _last_value_per_key(m: Column) -> Column:
     """Rebuild a map parsed from JSON so a repeated key keeps its last value."""
     entries = F.map_entries(m)
@@ -55,7 +69,7 @@ def _is_placeholder_map(m: Column) -> Column:
 
 def decode_properties(text: Column) -> Column:
     """Properties text to ``map<string,string>``; NULL for placeholders and bad JSON."""
-    parsed = F.from_json(repair_text(text), "map<string,string>")
+    parsed = _parsed_map(repair_text(text))
     m = _last_value_per_key(parsed)
     return F.when(parsed.isNotNull() & ~F.coalesce(_is_placeholder_map(m), F.lit(False)), m)
 
@@ -63,7 +77,7 @@ def decode_properties(text: Column) -> Column:
 def decode_equipment(text: Column) -> Column:
     """Equipment text to a distinct, ascending ``array<string>``; NULL for placeholders."""
     repaired = repair_text(text)
-    is_array = F.json_array_length(repaired).isNotNull()
+    is_array = one_value(repaired) & F.json_array_length(repaired).isNotNull()
     arr = F.from_json(repaired, "array<string>")
     placeholder = F.lit(False)
     for p in PLACEHOLDER_EQUIPMENT:
@@ -75,8 +89,7 @@ def decode_equipment(text: Column) -> Column:
 def decode_information(text: Column) -> Column:
     """Description: a JSON string literal decoded, else the text itself; NULL for placeholders."""
     repaired = repair_text(text)
-    decoded = F.when(repaired.rlike(JSON_STRING), F.get_json_object(repaired, "$"))
-    plain = F.coalesce(decoded, repaired)
+    plain = _parsed_text(repaired)
     return F.when(~plain.isin(*PLACEHOLDER_TEXT), plain)
 
 
@@ -94,7 +107,7 @@ def decode_payloads(df: DataFrame, live: Column | None = None, exclude_keys: tup
     ok = F.lit(True) if live is None else F.coalesce(live, F.lit(False))
     parsed = df.select(
         *keep,
-        F.when(ok, F.from_json(repair_text(F.col("properties")), "map<string,string>")).alias("_pm"),
+        F.when(ok, _parsed_map(repair_text(F.col("properties")))).alias("_pm"),
         F.when(ok, repair_text(F.col("equipment"))).alias("_et"),
         F.when(ok, repair_text(F.col("information"))).alias("_it"),
     )
@@ -102,8 +115,8 @@ def decode_payloads(df: DataFrame, live: Column | None = None, exclude_keys: tup
         *keep,
         F.when(F.size(F.array_distinct(F.map_keys("_pm"))) == F.size("_pm"), F.col("_pm"))
          .otherwise(_last_value_per_key(F.col("_pm"))).alias("_pm"),
-        F.when(F.json_array_length("_et").isNotNull(), F.from_json("_et", "array<string>")).alias("_ea"),
-        F.coalesce(F.when(F.col("_it").rlike(JSON_STRING), F.get_json_object("_it", "$")), F.col("_it")).alias("_it"),
+        F.when(one_value(F.col("_et")) & F.json_array_length("_et").isNotNull(), F.from_json("_et", "array<string>")).alias("_ea"),
+        _parsed_text(F.col("_it")).alias("_it"),
     )
     placeholder = F.lit(False)
     for p in PLACEHOLDER_EQUIPMENT:

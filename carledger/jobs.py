@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carledger.functions import cleaning, payloads
+from carledger.functions.dates import utc_day, utc_midnight
 from carledger.plans import (details, headers, incremental, ingest, lifecycle, messages, monitoring, pages,
                              snapshot, summary)
 from carledger.session import new_work_dir
@@ -159,7 +160,11 @@ def _landing3(spark: SparkSession, source_dir: str):
 
 
 def daily_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return snapshot.daily_snapshot(*_landing3(spark, source_dir))
+    """The whole daily snapshot, written partitioned by day and read back."""
+    path = f"{new_work_dir(spark, 'daily-snapshot')}/{incremental.SNAPSHOT_TABLE}"
+    rows = snapshot.daily_snapshot(*_landing3(spark, source_dir))
+    rows.withColumn("day", F.col("load_date")).hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def snapshot_range(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,12 +173,21 @@ def snapshot_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- summary ---------------------------------------------------------------
 
-def listing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def _summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return summary.summary_from_tables(*_landing3(spark, source_dir), RUN_DATE)
 
 
+def listing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The summary of all adverts, stored whole; its marker moves after the write."""
+    store = TableStore(spark, new_work_dir(spark, "listing-summary"))
+    store.attach("load_marker", landing.load_marker(spark, source_dir))
+    store.overwrite(incremental.SUMMARY_TABLE, _summary(spark, source_dir))
+    store.set_markers({incremental.SUMMARY_TABLE: RUN_DATE})
+    return store.read(incremental.SUMMARY_TABLE)
+
+
 def summary_with_sentinels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summary.with_sentinels(listing_summary(spark, source_dir))
+    return summary.with_sentinels(_summary(spark, source_dir))
 
 
 def summary_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -250,9 +264,24 @@ def rejected_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _upserted(spark: SparkSession, source_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Merge ``rows`` by advert and day into a store's copy of a landing table; the rows merged."""
+    store = TableStore(spark, new_work_dir(spark, name))
+    key = ["finnkode", "load_date"]
+    store.create(name, landing.read_table(spark, source_dir, name).withColumn("load_date", utc_midnight(utc_day("load_date"))),
+                 key, [F.col("load_time").desc_nulls_last()])
+    rows = store.stage(f"new_{name}", rows)
+    stored = rows
+    if "properties" in rows.columns:
+        stored = ingest.stored_details(rows)
+    store.upsert(name, stored, key)
+    return rows
+
+
 def ingest_log_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which adverts the messages show on which day, also merged into the ingest log."""
     winners = messages.winning_observations(messages.decode_messages(landing.advert_messages(spark, source_dir)))
-    return messages.log_rows(winners)
+    return _upserted(spark, source_dir, "ingest_log", messages.log_rows(winners))
 
 
 def resolve_fetches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -269,7 +298,8 @@ def extract_shared_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def details_from_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     winners = messages.winning_observations(messages.decode_messages(landing.advert_messages(spark, source_dir)))
-    return pages.details_from_pages(messages.header_rows(winners), landing.fetched_pages(spark, source_dir))
+    found = pages.details_from_pages(messages.header_rows(winners), landing.fetched_pages(spark, source_dir))
+    return _upserted(spark, source_dir, "raw_detail", found)
 
 
 # --- keyed store: ingest, incremental loads, exports --------------------------------
@@ -315,8 +345,8 @@ def header_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the streaming ingest over the stored messages until drained; the header rows it wrote."""
     store = _fresh_store(spark, source_dir, "stream-ingest", STREAM_KEY_BUCKETS)
-    stream = stream_ingest_mod.read_message_files(spark, source_dir, "advert_messages.parquet")
-    query = stream_ingest_mod.start_ingest(store, stream, landing.fetched_pages(spark, source_dir),
+    stream = stream_ingest_mod.read_message_files(spark, landing.message_pattern(source_dir))
+    query = stream_ingest_mod.start_ingest(store, stream, lambda: landing.fetched_pages(spark, source_dir),
                                            store.path("_checkpoint"), available_now=True)
     query.awaitTermination()
     return ingest.stream_written_headers(store)
@@ -324,7 +354,7 @@ def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore(spark, new_work_dir(spark, "stream-counts"))
-    stream = stream_ingest_mod.read_message_files(spark, source_dir, "advert_messages.parquet")
+    stream = stream_ingest_mod.read_message_files(spark, landing.message_pattern(source_dir))
     counts.start_view(counts.update_daily_counts, store, stream, store.path("_checkpoint"),
                       available_now=True).awaitTermination()
     return counts.daily_counts(store)
@@ -332,7 +362,7 @@ def stream_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_latest_price(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore(spark, new_work_dir(spark, "stream-latest-price"))
-    stream = stream_ingest_mod.read_message_files(spark, source_dir, "advert_messages.parquet")
+    stream = stream_ingest_mod.read_message_files(spark, landing.message_pattern(source_dir))
     counts.start_view(counts.update_latest_price, store, stream, store.path("_checkpoint"),
                       available_now=True).awaitTermination()
     return counts.latest_price(store)
@@ -375,7 +405,7 @@ def summary_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_summary_json(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = listing_summary(spark, source_dir)
+    rows = _summary(spark, source_dir)
     path = f"{new_work_dir(spark, 'export-summary')}/listing_summary"
     export.write_json(rows, path)
     return export.read_json(spark, path, rows.schema) if _exists(spark, path) else rows.limit(0)
@@ -391,15 +421,19 @@ def export_raw_json(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_headers_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = landing.raw_header(spark, source_dir)
     folder = new_work_dir(spark, "export-headers")
-    export.write_json_by_day(rows, folder, "raw_header_")
-    return export.read_json_by_day(spark, folder, "raw_header_", rows.schema)
+    written = export.write_json_by_day(rows, folder, "raw_header_")
+    return export.read_json_by_day(spark, folder, "raw_header_", rows.schema) if written else _no_export(rows)
 
 
 def export_details_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = landing.raw_detail(spark, source_dir)
     folder = new_work_dir(spark, "export-details")
-    export.write_json_by_day(rows, folder, "raw_detail_")
-    return export.read_json_by_day(spark, folder, "raw_detail_", rows.schema)
+    written = export.write_json_by_day(rows, folder, "raw_detail_")
+    return export.read_json_by_day(spark, folder, "raw_detail_", rows.schema) if written else _no_export(rows)
+
+
+def _no_export(rows: DataFrame) -> DataFrame:
+    return rows.limit(0).withColumn(export.EXPORT_DAY, F.lit(None).cast("date"))
 
 
 def export_sorted_details(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -410,7 +444,7 @@ def export_sorted_details(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_delimited(spark: SparkSession, source_dir: str) -> DataFrame:
-    lines = export.delimited_lines(listing_summary(spark, source_dir))
+    lines = export.delimited_lines(_summary(spark, source_dir))
     path = f"{new_work_dir(spark, 'export-delimited')}/listing_summary"
     export.write_text(lines, path)
     return export.read_text(spark, path)

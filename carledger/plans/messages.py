@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from carledger.functions import cleaning
 from carledger.functions.dates import utc_day, utc_midnight
+from carledger.functions.payloads import one_value
 from carledger.operators.latest import latest_per_key
 
 HEADER_FIELDS = ("location", "title", "year", "km", "price")
@@ -43,9 +44,14 @@ def field_text(element: Column, name: str) -> Column:
 
 
 def parsed_messages(messages: DataFrame) -> DataFrame:
-    """Records with their parse: ``doc`` VARIANT and ``problem`` for whole-message rejects."""
+    """Records with their parse: ``doc`` VARIANT and ``problem`` for whole-message rejects.
+
+    Sets the session to accept repeated fields, of which the last counts: one
+    such object must not cost the other adverts of its message.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     recs = records(messages).select("kafka_partition", "msg_offset", "received_at", "value")
-    doc = F.try_parse_json("value")
+    doc = F.when(one_value(F.col("value")), F.try_parse_json("value"))
     kind = F.schema_of_variant(doc)
     problem = (F.when(F.col("value").isNull(), F.lit("null_value"))
                .when(doc.isNull(), F.lit("bad_json"))

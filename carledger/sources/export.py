@@ -91,7 +91,7 @@ def write_json_by_day(df: DataFrame, folder: str, prefix: str, ts_col: str = "lo
     if finished(spark, folder, BY_DAY_MARKER) or df.isEmpty():
         return []
     staging = os.path.join(folder, f"_by_day-{uuid.uuid4().hex[:12]}")
-    (df.withColumn(EXPORT_DAY, utc_day(ts_col)).repartition(F.col(EXPORT_DAY)).write.mode("errorifexists")
+    (df.withColumn(EXPORT_DAY, utc_day(ts_col)).hint("rebalance", EXPORT_DAY).write.mode("errorifexists")
        .partitionBy(EXPORT_DAY).options(**JSON_OPTIONS).json(staging))
     fs, jvm = _fs(spark, staging)
     written = []

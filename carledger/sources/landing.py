@@ -53,5 +53,13 @@ def advert_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "advert_messages")
 
 
+def message_pattern(source_dir: str) -> str:
+    """Pattern of the message table for a stream, be it one file or a folder of files.
+
+    A stream takes a plain path for a folder; a pattern may match either.
+    """
+    return table_path(source_dir, "advert_messages") + "*"
+
+
 def fetched_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "fetched_pages")

@@ -168,10 +168,10 @@ class TableStore:
         return rows.withColumn(KEY_BUCKET, self._bucket(rows, key)), [partition_col, KEY_BUCKET]
 
     def _clustered(self, rows: DataFrame, partition_cols: Sequence[str], key: Sequence[str]) -> DataFrame:
-        """Group rows so each partition is written as ``files_per_partition`` files."""
+        """Group rows by partition: in tasks of even size, or as ``files_per_partition`` files each."""
         cols = [F.col(c) for c in partition_cols]
         if self.files_per_partition <= 1:
-            return rows.repartition(*cols)
+            return rows.hint("rebalance", *cols)
         spread = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(self.files_per_partition))
         return rows.repartition(*cols, spread)
 

@@ -29,6 +29,10 @@ TABLE_KEYS = {
 }
 
 
+#: Parts by key hash of mirrored tables that have no timestamp to partition by.
+KEY_BUCKETS = 16
+
+
 @dataclass
 class KeyedTarget:
     """Where to mirror: a connector format with options, or a store folder."""
@@ -48,7 +52,8 @@ class KeyedTarget:
         if "load_date" in rows.columns and dict(rows.dtypes)["load_date"] == "timestamp":
             self.store.upsert(name, rows, list(key), order)
         else:
-            self.store.upsert(name, rows.withColumn("_bucket", F.lit(0)), list(key), order, partition_col="_bucket")
+            bucket = F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)).cast("int")
+            self.store.upsert(name, rows.withColumn("_bucket", bucket), list(key), order, partition_col="_bucket")
 
 
 def sync_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: KeyedTarget) -> DataFrame:

@@ -29,7 +29,7 @@ LIVE_PRICE = "live_price"
 OBS_KEY = ["kafka_partition", "msg_offset", "pos"]
 
 
-def update_daily_counts(store: TableStore, batch: DataFrame) -> None:
+def update_daily_counts(store: TableStore, batch: DataFrame, batch_id: str = "") -> None:
     """Fold one micro-batch into the per-day counts."""
     rows = store.stage("stream_classified", msg.classified(batch).withColumn("day", utc_day("received_at")))
     recs = msg.records(batch).select("kafka_partition", "msg_offset", utc_day("received_at").alias("day"))
@@ -51,8 +51,14 @@ def update_daily_counts(store: TableStore, batch: DataFrame) -> None:
     store.upsert(DAILY_COUNTS, counts, ["load_date"], partition_col="load_date")
 
 
-def update_latest_price(store: TableStore, batch: DataFrame, buckets: int = 64) -> None:
-    """Merge one micro-batch into the per-advert latest-price table."""
+def update_latest_price(store: TableStore, batch: DataFrame, batch_id: str = "", buckets: int = 64) -> None:
+    """Merge one micro-batch into the per-advert latest-price table.
+
+    The prices are written before the batch's elements count as seen, and each
+    row keeps the id of the batch that changed it last. So a batch repeated
+    after a failure between or within the two writes changes what is missing
+    and nothing twice.
+    """
     decoded = store.stage("live_decoded", msg.decode_messages(batch).withColumn("day", utc_day("received_at")))
     days = sorted(r[0] for r in decoded.select("day").distinct().collect())
     if not days:
@@ -62,23 +68,27 @@ def update_latest_price(store: TableStore, batch: DataFrame, buckets: int = 64)
         seen = store.spark.read.parquet(store.path(LIVE_OBS)).where(F.col("day").isin(*days))
         fresh = decoded.join(seen.select(*OBS_KEY), OBS_KEY, "left_anti")
     fresh = store.stage("live_fresh", fresh)
-    store.upsert(LIVE_OBS, decoded.select(*OBS_KEY, "listing_id", "day"), OBS_KEY, partition_col="day")
     order = F.struct("received_at", "kafka_partition", "msg_offset", "pos")
     new = (fresh.groupBy("listing_id").agg(
         F.min("received_at").alias("first_seen"),
         F.max_by(F.struct(order.alias("o"), F.col("price").alias("raw_price")), order).alias("last"),
         F.count(F.lit(1)).alias("observations"))
+        .withColumn("batch_id", F.lit(batch_id))
         .withColumn("bucket", F.pmod(F.xxhash64("listing_id"), F.lit(buckets)).cast("int")))
     if store.exists(LIVE_PRICE):
         touched = sorted(r[0] for r in new.select("bucket").distinct().collect())
         old = (store.spark.read.parquet(store.path(LIVE_PRICE)).where(F.col("bucket").isin(*touched))
                .join(new.select("listing_id"), "listing_id", "left_semi"))
+        new = new.join(old.where((F.col("batch_id") == batch_id) & (F.col("batch_id") != "")).select("listing_id"),
+                       "listing_id", "left_anti")
         both = old.unionByName(new)
         new = both.groupBy("listing_id", "bucket").agg(
             F.min("first_seen").alias("first_seen"),
             F.max_by("last", F.col("last.o")).alias("last"),
-            F.sum("observations").alias("observations"))
+            F.sum("observations").alias("observations"),
+            F.max_by("batch_id", F.col("batch_id") == batch_id).alias("batch_id"))
     store.upsert(LIVE_PRICE, new, ["listing_id"], partition_col="bucket")
+    store.upsert(LIVE_OBS, decoded.select(*OBS_KEY, "listing_id", "day"), OBS_KEY, partition_col="day")
 
 
 def latest_price(store: TableStore) -> DataFrame:
@@ -95,16 +105,16 @@ def daily_counts(store: TableStore) -> DataFrame:
         "load_date", "messages", "headers", "listings", "rejected")
 
 
-def _writer(update: Callable[[TableStore, DataFrame], None], store: TableStore):
+def _writer(update: Callable[[TableStore, DataFrame, str], None], store: TableStore, stream_id: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         if not batch.isEmpty():
-            update(store, batch)
+            update(store, batch, f"{stream_id}#{epoch_id}")
     return write
 
 
-def start_view(update: Callable[[TableStore, DataFrame], None], store: TableStore, messages: DataFrame,
+def start_view(update: Callable[[TableStore, DataFrame, str], None], store: TableStore, messages: DataFrame,
                checkpoint: str, available_now: bool = False,
                processing_time: str = "5 seconds") -> StreamingQuery:
-    writer = messages.writeStream.foreachBatch(_writer(update, store)).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(_writer(update, store, checkpoint)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

@@ -33,7 +33,7 @@ MESSAGE_SCHEMA = StructType([
 
 def read_message_files(spark: SparkSession, folder: str, file_glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages stored as Parquet files under ``folder``, read as a stream."""
+    """Messages stored as Parquet files under ``folder`` (a path or pattern), read as a stream."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -51,16 +51,23 @@ def read_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
                           "CAST(value AS STRING) AS value")
 
 
-def batch_writer(store: TableStore, fetched_pages: DataFrame,
+def batch_writer(store: TableStore, fetched_pages: DataFrame | Callable[[], DataFrame],
                  url_prefix: str = cleaning.DEFAULT_URL_PREFIX) -> Callable[[DataFrame, int], None]:
+    """Ingest one micro-batch at a time.
+
+    A DataFrame keeps the files it had when it was made. Pass a function as
+    ``fetched_pages`` so that each batch also finds the pages stored since.
+    """
     def write(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        ingest_batch(store, batch, fetched_pages, url_prefix, run_id=f"epoch-{epoch_id}")
+        pages = fetched_pages() if callable(fetched_pages) else fetched_pages
+        ingest_batch(store, batch, pages, url_prefix, run_id=f"epoch-{epoch_id}")
     return write
 
 
-def start_ingest(store: TableStore, messages: DataFrame, fetched_pages: DataFrame, checkpoint: str,
+def start_ingest(store: TableStore, messages: DataFrame, fetched_pages: DataFrame | Callable[[], DataFrame],
+                 checkpoint: str,
                  processing_time: str | None = "5 seconds", available_now: bool = False,
                  url_prefix: str = cleaning.DEFAULT_URL_PREFIX) -> StreamingQuery:
     """Start the continuous ingest; ``available_now`` drains what is there and stops."""

@@ -55,3 +55,11 @@ def test_winner_per_day(spark):
     by_day = {r.load_date.date(): r.price for r in heads}
     assert by_day == {dt.date(2026, 4, 27): "3,-", dt.date(2026, 4, 28): "5,-"}
     assert heads[0].url.endswith("finnkode=7")
+
+
+def test_repeated_fields_and_trailing_text(spark):
+    at = dt.datetime(2026, 5, 1)
+    rows = [(0, 1, at, None, '[{"finnkode":"1","price":"5","price":"6"},{"finnkode":"2"}]'), (0, 2, at, None, '[{"finnkode":"3"}] garbage')]
+    df = spark.createDataFrame(rows, "kafka_partition int, msg_offset long, received_at timestamp, msg_key string, value string")
+    assert {(r.listing_id, r.price) for r in msg.decode_messages(df).collect()} == {(1, "6"), (2, None)}
+    assert [(r.msg_offset, r.reason) for r in msg.rejected_messages(df).collect()] == [(2, "bad_json")]

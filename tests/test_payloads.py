@@ -12,16 +12,10 @@ from carledger.functions.payloads import decode_equipment, decode_information, d
 
 NBSP = " "
 
-# The sample advert: 19 properties wrapped in stray quotes, 31 equipment items.
-SAMPLE_PROPS = {
-    "Salgsform": "Bruktbil til salgs", "Årsmodell": "2003", "Km.stand": "130 000 km", "Girkasse": "Automat",
-    "Effekt": "170 Hk", "Drivstoff": "Bensin", "Antall eiere": "2", "Farge": "Sølv", "Sylindervolum": "2,4 l",
-    "Karosseri": "Stasjonsvogn", "Antall seter": "5", "Antall dører": "5", "Hjuldrift": "Forhjulsdrift",
-    "Fargebeskrivelse": "Sølv", "Interiørfarge": "Grå", "Reg.nr.": "AB12345", "Chassis nr. (VIN)": "X",
-    "1. gang registrert": "01.01.2003", "Bilen står i": "Norge",
-}
-SAMPLE_EQUIPMENT = ["Parkeringsensor bak", "Xenonlys", "Cruisekontroll", "Skinninteriør", "Sportsseter"] + [
-    f"Item {i}" for i in range(26)]
+# An advert made up for the test, with just what the features read.
+ADVERT_PROPS = {"Girkasse": "Automat", "Drivstoff": "Diesel", "Farge": "Grønn", "Sylindervolum": "1,9 l", "Effekt": "96 Hk",
+                "Antall eiere": "4", "Vekt": "1 310 kg", "Tilstandsrapport": "Ja"}
+ADVERT_EQUIPMENT = ["Hengerfeste", "Skinnseter", "Regnsensor", "Cruisekontroll"]
 
 
 def decode(spark, rows):
@@ -30,19 +24,24 @@ def decode(spark, rows):
                      decode_information(F.col("i")).alias("i")).collect()
 
 
-def test_sample_advert_features(spark):
-    props = '"' + json.dumps(SAMPLE_PROPS, ensure_ascii=False) + '"'
-    equip = '"' + json.dumps(SAMPLE_EQUIPMENT, ensure_ascii=False) + '"'
-    df = spark.createDataFrame([(props, equip, '"Info about my car"')], "p string, e string, i string")
+def test_features_of_a_whole_advert(spark):
+    props = '"' + json.dumps(ADVERT_PROPS, ensure_ascii=False) + '"'
+    equip = '"' + json.dumps(ADVERT_EQUIPMENT, ensure_ascii=False) + '"'
+    df = spark.createDataFrame([(props, equip, '"Velholdt, full Servicehefte"')], "p string, e string, i string")
     d = df.select(decode_properties(F.col("p")).alias("p"), decode_equipment(F.col("e")).alias("e"),
                   decode_information(F.col("i")).alias("i"))
-    f = d.select("i", *feature_columns(F.col("p"), F.col("e"), F.col("i"))).first().asDict()
-    assert f["i"] == "Info about my car"
-    assert f["automatgir"] and f["cruisekontroll"] and f["parkeringsensor"] and f["sportsseter"]
-    assert not any(f[k] for k in ("hengerfeste", "regnsensor", "xenon", "navigasjon", "servicehefte",
-                                  "tilstandsrapport"))
-    assert (f["skinninterior"], f["drivstoff"], f["farge"]) == ("Skinnseter", "Bensin", "Sølv")
-    assert (f["sylindervolum"], f["effekt"], f["antall_eiere"], f["vekt"]) == (2.4, 170, 2, None)
+    f = d.select(*feature_columns(F.col("p"), F.col("e"), F.col("i"))).first().asDict()
+    assert f == {
+        "automatgir": True, "drivstoff": "Diesel", "farge": "Grønn", "sylindervolum": 1.9, "effekt": 96, "antall_eiere": 4,
+        "vekt": 1310, "tilstandsrapport": True, "hengerfeste": True, "skinninterior": "Skinnseter", "regnsensor": True,
+        "cruisekontroll": True, "parkeringsensor": False, "xenon": False, "navigasjon": False, "sportsseter": False,
+        "servicehefte": True}
+
+
+def test_text_after_a_value_and_single_quotes_are_not_json(spark):
+    rows = decode(spark, [('{"A":"1"} x', '["a"] x', '"a" b "c"'), ("{'A':'1'}", None, '"a \\" b"')])
+    assert [r.p for r in rows] == [None, None] and rows[0].e is None
+    assert [r.i for r in rows] == ['"a" b "c"', 'a " b']
 
 
 def test_placeholders_and_bad_text_are_null(spark):
