@@ -164,7 +164,7 @@ def daily_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'daily-snapshot')}/{incremental.SNAPSHOT_TABLE}"
     rows = snapshot.daily_snapshot(*_landing3(spark, source_dir))
     rows.withColumn("day", F.col("load_date")).hint("rebalance", "day").write.partitionBy("day").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.parquet(path).select(*rows.columns)
 
 
 def snapshot_range(spark: SparkSession, source_dir: str) -> DataFrame:
