@@ -24,7 +24,9 @@ from carledger.operators.latest import latest_per_key
 HEADER_FIELDS = ("location", "title", "year", "km", "price")
 RECORD_KEY = ("kafka_partition", "msg_offset")
 OBSERVATION_ORDER = ("received_at", "kafka_partition", "msg_offset", "pos")
-NUMBER_TYPES = r"\A(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+# From the end of the last match: everything up to the next number outside a string, then that number.
+BARE_NUMBER = (r'(?s)\G([^"\d-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"\d-]*+)*+)'
+               r'(-?\d[\d.eE+-]*+)')
 
 DECODED_COLUMNS = ["kafka_partition", "msg_offset", "pos", "received_at", "listing_id",
                    "location", "title", "year", "km", "price"]
@@ -36,22 +38,22 @@ def records(messages: DataFrame) -> DataFrame:
 
 
 def field_text(element: Column, name: str) -> Column:
-    """A JSON string as is, a JSON number as its text; anything else NULL."""
-    value = F.try_variant_get(element, f"$.{name}", "variant")
-    kind = F.schema_of_variant(value)
-    usable = (kind == "STRING") | kind.rlike(NUMBER_TYPES)
-    return F.when(usable, F.try_variant_get(element, f"$.{name}", "string"))
+    """A string field as is; anything else NULL. Numbers are strings by then, see :func:`parsed_messages`."""
+    kind = F.schema_of_variant(F.try_variant_get(element, f"$.{name}", "variant"))
+    return F.when(kind == "STRING", F.try_variant_get(element, f"$.{name}", "string"))
 
 
 def parsed_messages(messages: DataFrame) -> DataFrame:
     """Records with their parse: ``doc`` VARIANT and ``problem`` for whole-message rejects.
 
     Sets the session to accept repeated fields, of which the last counts: one
-    such object must not cost the other adverts of its message.
+    such object must not cost the other adverts of its message. Numbers are
+    put in quotes before the parse, so that ``1.50`` keeps its text.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     recs = records(messages).select("kafka_partition", "msg_offset", "received_at", "value")
-    doc = F.when(one_value(F.col("value")), F.try_parse_json("value"))
+    valid = one_value(F.col("value")) & F.try_parse_json("value").isNotNull()
+    doc = F.when(valid, F.try_parse_json(F.regexp_replace("value", BARE_NUMBER, '$1"$2"')))
     kind = F.schema_of_variant(doc)
     problem = (F.when(F.col("value").isNull(), F.lit("null_value"))
                .when(doc.isNull(), F.lit("bad_json"))

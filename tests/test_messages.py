@@ -57,6 +57,19 @@ def test_winner_per_day(spark):
     assert heads[0].url.endswith("finnkode=7")
 
 
+def test_numbers_keep_their_text(spark):
+    at = dt.datetime(2026, 5, 1)
+    value = (r'[{"finnkode": 11, "price": 1.50, "km": -2e3, "title": "a \" 7, \\", "year": 2003},'
+             ' {"finnkode": 12345678.0}, {"finnkode": "12", "price": null, "title": "' + "x 1 " * 20_000 + '"}]')
+    df = spark.createDataFrame([(0, 1, at, None, value), (0, 2, at, None, '[{"finnkode": 01}]')], SCHEMA)
+    first, last = sorted(msg.decode_messages(df).collect(), key=lambda r: r.pos)
+    assert (first.listing_id, first.price, first.km, first.year) == (11, "1.50", "-2e3", "2003")
+    assert first.title == 'a " 7, \\'
+    assert last.listing_id == 12 and last.title == "x 1 " * 20_000
+    rejected = {(r.msg_offset, r.pos): (r.reason, r.raw_key) for r in msg.rejected_messages(df).collect()}
+    assert rejected == {(1, 1): ("bad_key", "12345678.0"), (2, None): ("bad_json", None)}
+
+
 def test_repeated_fields_and_trailing_text(spark):
     at = dt.datetime(2026, 5, 1)
     rows = [(0, 1, at, None, '[{"finnkode":"1","price":"5","price":"6"},{"finnkode":"2"}]'), (0, 2, at, None, '[{"finnkode":"3"}] garbage')]
