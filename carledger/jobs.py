@@ -39,6 +39,10 @@ def _daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return headers.cleaned_daily_headers(landing.raw_header(spark, source_dir))
 
 
+def _prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return headers.daily_prices(landing.raw_header(spark, source_dir))
+
+
 # --- headers -------------------------------------------------------------
 
 def clean_headers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,35 +85,35 @@ def listing_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def listing_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifecycle.listing_history(_daily(spark, source_dir))
+    return lifecycle.listing_history(_prices(spark, source_dir))
 
 
 def carry_forward_price(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifecycle.carry_forward_price(_daily(spark, source_dir))
+    return lifecycle.carry_forward_price(_prices(spark, source_dir))
 
 
 def price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifecycle.price_changes(_daily(spark, source_dir))
+    return lifecycle.price_changes(_prices(spark, source_dir))
 
 
 def price_cuts_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifecycle.price_cuts_per_day(lifecycle.price_changes(_daily(spark, source_dir)))
+    return lifecycle.price_cuts_per_day(lifecycle.price_changes(_prices(spark, source_dir)))
 
 
 def relisted_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifecycle.relisted_listings(_daily(spark, source_dir))
+    return lifecycle.relisted_listings(_prices(spark, source_dir))
 
 
 def daily_market_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifecycle.daily_market_counts(_daily(spark, source_dir))
+    return lifecycle.daily_market_counts(_prices(spark, source_dir))
 
 
 def stale_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifecycle.stale_listings(_daily(spark, source_dir), STALE_DAYS)
+    return lifecycle.stale_listings(_prices(spark, source_dir), STALE_DAYS)
 
 
 def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifecycle.approx_price_quantiles(_daily(spark, source_dir))
+    return lifecycle.approx_price_quantiles(_prices(spark, source_dir))
 
 
 # --- details ---------------------------------------------------------------
@@ -202,8 +206,13 @@ def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return summary.orphan_keys(landing.ingest_log(spark, source_dir), landing.raw_header(spark, source_dir))
 
 
+def removed_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return details.removed_listings(landing.raw_header(spark, source_dir), landing.raw_detail(spark, source_dir))
+
+
 def sales_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summary.sales_by_location(listing_summary(spark, source_dir))
+    days = snapshot.header_days(landing.ingest_log(spark, source_dir), landing.raw_header(spark, source_dir))
+    return summary.sales_by_location(summary.sales(days))
 
 
 # --- monitoring ------------------------------------------------------------
@@ -408,39 +417,35 @@ def export_summary_json(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = _summary(spark, source_dir)
     path = f"{new_work_dir(spark, 'export-summary')}/listing_summary"
     export.write_json(rows, path)
-    return export.read_json(spark, path, rows.schema) if _exists(spark, path) else rows.limit(0)
+    return export.read_json(spark, path, rows.schema)
 
 
 def export_raw_json(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = landing.raw_header(spark, source_dir)
     path = f"{new_work_dir(spark, 'export-raw')}/raw_header"
     export.write_json(rows, path)
-    return export.read_json(spark, path, rows.schema) if _exists(spark, path) else rows.limit(0)
+    return export.read_json(spark, path, rows.schema)
 
 
 def export_headers_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = landing.raw_header(spark, source_dir)
     folder = new_work_dir(spark, "export-headers")
-    written = export.write_json_by_day(rows, folder, "raw_header_")
-    return export.read_json_by_day(spark, folder, "raw_header_", rows.schema) if written else _no_export(rows)
+    export.write_json_by_day(rows, folder, "raw_header_")
+    return export.read_json_by_day(spark, folder, "raw_header_", rows.schema)
 
 
 def export_details_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = landing.raw_detail(spark, source_dir)
     folder = new_work_dir(spark, "export-details")
-    written = export.write_json_by_day(rows, folder, "raw_detail_")
-    return export.read_json_by_day(spark, folder, "raw_detail_", rows.schema) if written else _no_export(rows)
-
-
-def _no_export(rows: DataFrame) -> DataFrame:
-    return rows.limit(0).withColumn(export.EXPORT_DAY, F.lit(None).cast("date"))
+    export.write_json_by_day(rows, folder, "raw_detail_")
+    return export.read_json_by_day(spark, folder, "raw_detail_", rows.schema)
 
 
 def export_sorted_details(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = landing.raw_detail(spark, source_dir)
     path = f"{new_work_dir(spark, 'export-sorted')}/raw_detail"
     export.write_sorted_json(rows, path, ["load_date", "finnkode", "load_time"])
-    return export.read_json(spark, path, rows.schema).orderBy("load_date", "finnkode", "load_time")
+    return export.read_json_in_order(spark, path, rows.schema)
 
 
 def export_delimited(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -450,10 +455,6 @@ def export_delimited(spark: SparkSession, source_dir: str) -> DataFrame:
     return export.read_text(spark, path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return TableStore(spark, path).exists("")
-
-
 def keyed_store_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mirror the landing tables, the snapshot, the summary and the markers into a keyed store.
 
@@ -482,4 +483,4 @@ def keyed_store_sync(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_cuts_before_sale(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifecycle.price_cuts_before_sale(_daily(spark, source_dir))
+    return lifecycle.price_cuts_before_sale(_prices(spark, source_dir))

@@ -37,21 +37,22 @@ HEADER_TIE_BREAK = ("title", "location", "year", "km", "price", "url")
 DETAIL_TIE_BREAK = ("deleted", "properties", "equipment", "information", "url")
 
 
-def dedupe_daily(raw: DataFrame, tie_break: Sequence[str]) -> DataFrame:
+def dedupe_daily(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per advert and UTC day of ``load_date``, the greatest ``load_time`` winning.
 
-    Works for any landing table keyed by ``(finnkode, load_date)``. Rows keep
-    their columns unchanged; a helper ``day`` column is added.
+    Works for any landing table keyed by ``(finnkode, load_date)``. The result
+    has the key, both times, ``columns`` unchanged and the ``day``. Ties are
+    broken on ``columns`` alone, so no other column is read or shuffled.
     """
-    with_day = raw.withColumn("day", utc_day("load_date"))
-    return latest_per_key(with_day, ["finnkode", "day"], newest_first(["load_time"], tie_break))
+    rows = raw.select("finnkode", "load_date", "load_time", *columns).withColumn("day", utc_day("load_date"))
+    return latest_per_key(rows, ["finnkode", "day"], newest_first(["load_time"], columns))
 
 
-def daily_headers(raw_header: DataFrame) -> DataFrame:
+def daily_headers(raw_header: DataFrame, columns: Sequence[str] = HEADER_TIE_BREAK) -> DataFrame:
     """The header landing table reduced to its last write per advert and day."""
-    return dedupe_daily(raw_header, HEADER_TIE_BREAK)
+    return dedupe_daily(raw_header, columns)
 
 
-def daily_details(raw_detail: DataFrame) -> DataFrame:
+def daily_details(raw_detail: DataFrame, columns: Sequence[str] = DETAIL_TIE_BREAK) -> DataFrame:
     """The detail landing table reduced to its last write per advert and day."""
-    return dedupe_daily(raw_detail, DETAIL_TIE_BREAK)
+    return dedupe_daily(raw_detail, columns)

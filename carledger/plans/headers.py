@@ -25,6 +25,13 @@ def cleaned_daily_headers(raw_header: DataFrame) -> DataFrame:
     return cleaning.clean_headers(daily_dedupe(raw_header))
 
 
+def daily_prices(raw_header: DataFrame) -> DataFrame:
+    """Price and sold flag per advert and day: all that price histories read."""
+    return daily_headers(raw_header, ["price"]).select(
+        F.col("finnkode").cast("bigint").alias("listing_id"), F.col("day").alias("load_date"),
+        cleaning.clean_price("price").alias("price"), cleaning.is_sold("price").alias("sold"))
+
+
 def latest_per_listing(raw_header: DataFrame) -> DataFrame:
     """Newest daily header of every advert, cleaned."""
     daily = cleaned_daily_headers(raw_header)

@@ -66,9 +66,10 @@ def latest_loaded_day(tables: Mapping[str, DataFrame], run_date: dt.date | str,
 def landing_duplicates(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and day: rows beyond one per (advert, load_date), and exact repeats."""
     def build(name: str, df: DataFrame) -> DataFrame:
-        cols = df.columns
-        # Count each distinct whole row once per day: group by all columns first.
-        per_row = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+        # Count each distinct whole row once per day. Long texts are shuffled as one 256-bit hash.
+        texts = [c for c, kind in df.dtypes if kind == "string"]
+        hashed = df.withColumn("_texts", F.sha2(F.to_json(F.struct(*texts)), 256)).drop(*texts) if texts else df
+        per_row = (hashed.groupBy(*hashed.columns).agg(F.count(F.lit(1)).alias("_n"))
                    .withColumn("_day", utc_day("load_date")))
         return (per_row.groupBy("_day").agg(
                     F.sum("_n").alias("_rows"),

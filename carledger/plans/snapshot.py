@@ -12,6 +12,7 @@ summary that follows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ from carledger.operators.latest import daily_details, daily_headers
 SNAPSHOT_COLUMNS = ["listing_id", "load_date", "title", "location", "year", "km", "price", "sold",
                     "properties", "equipment", "information", "deleted", "load_time", "url"]
 
-HEADER_PAYLOAD = ["day", "load_time", "title", "location", "year", "km", "price", "url"]
-DETAIL_PAYLOAD = ["day", "load_time", "deleted", "properties", "equipment", "information"]
+HEADER_PAYLOAD = ["title", "location", "year", "km", "price", "url"]
+DETAIL_PAYLOAD = ["deleted", "properties", "equipment", "information"]
 
 
 def log_pairs(ingest_log: DataFrame) -> DataFrame:
@@ -35,20 +36,20 @@ def log_pairs(ingest_log: DataFrame) -> DataFrame:
                               utc_day("load_date").alias("log_date")).distinct())
 
 
-def _header_side(raw_header: DataFrame) -> Side:
-    h = daily_headers(raw_header).withColumn("listing_id", F.col("finnkode").cast("bigint"))
-    return Side(h, "day", HEADER_PAYLOAD)
+def _header_side(raw_header: DataFrame, columns: Sequence[str]) -> Side:
+    h = daily_headers(raw_header, columns).withColumn("listing_id", F.col("finnkode").cast("bigint"))
+    return Side(h, "day", ["day", "load_time", *columns])
 
 
-def _detail_side(raw_detail: DataFrame) -> Side:
-    d = daily_details(raw_detail).withColumn("listing_id", F.col("finnkode").cast("bigint"))
-    return Side(d, "day", DETAIL_PAYLOAD)
+def _detail_side(raw_detail: DataFrame, columns: Sequence[str]) -> Side:
+    d = daily_details(raw_detail, columns).withColumn("listing_id", F.col("finnkode").cast("bigint"))
+    return Side(d, "day", ["day", "load_time", *columns])
 
 
 def asof_headers(ingest_log: DataFrame, raw_header: DataFrame) -> DataFrame:
     """Each log pair with the newest header day on or before it (pairs without one dropped)."""
     m = asof_backward_many(log_pairs(ingest_log), "listing_id", "log_date",
-                           {"h": _header_side(raw_header)})
+                           {"h": _header_side(raw_header, [])})
     return (m.where(F.col("h").isNotNull())
             .select("listing_id", "log_date", F.col("h.day").alias("header_date"),
                     F.col("h.load_time").alias("header_load_time")))
@@ -57,7 +58,7 @@ def asof_headers(ingest_log: DataFrame, raw_header: DataFrame) -> DataFrame:
 def asof_details(ingest_log: DataFrame, raw_detail: DataFrame) -> DataFrame:
     """Each log pair with the newest detail day on or before it, tombstones included."""
     m = asof_backward_many(log_pairs(ingest_log), "listing_id", "log_date",
-                           {"d": _detail_side(raw_detail)})
+                           {"d": _detail_side(raw_detail, ["deleted"])})
     return m.select("listing_id", "log_date", F.col("d.day").alias("detail_date"),
                     F.col("d.load_time").alias("detail_load_time"), F.col("d.deleted").alias("deleted"))
 
@@ -65,7 +66,7 @@ def asof_details(ingest_log: DataFrame, raw_detail: DataFrame) -> DataFrame:
 def headerless_log_rows(ingest_log: DataFrame, raw_header: DataFrame) -> DataFrame:
     """Log pairs with no header that day, and the older header standing in, if any."""
     m = asof_backward_many(log_pairs(ingest_log), "listing_id", "log_date",
-                           {"h": _header_side(raw_header)})
+                           {"h": _header_side(raw_header, [])})
     return (m.where(F.col("h").isNull() | (F.col("h.day") != F.col("log_date")))
             .select("listing_id", "log_date", F.col("h.day").alias("header_date")))
 
@@ -91,7 +92,7 @@ def asof_live_details(raw_header: DataFrame, raw_detail: DataFrame) -> DataFrame
     so it uses the day-bucketed as-of: a promoted advert scraped thousands of
     times a day is split across its days.
     """
-    headers = (daily_headers(raw_header)
+    headers = (daily_headers(raw_header, [])
                .select(F.col("finnkode").cast("bigint").alias("listing_id"),
                        F.col("day").alias("load_date"), "load_time"))
     live = (raw_detail.where(~F.col("deleted"))
@@ -114,7 +115,8 @@ def snapshot_rows(pairs: DataFrame, raw_header: DataFrame, raw_detail: DataFrame
     advert's latest row.
     """
     m = asof_backward_many(pairs, "listing_id", "log_date",
-                           {"h": _header_side(raw_header), "d": _detail_side(raw_detail)})
+                           {"h": _header_side(raw_header, HEADER_PAYLOAD),
+                            "d": _detail_side(raw_detail, DETAIL_PAYLOAD)})
     matched = m.where(F.col("h").isNotNull())
     per_day = matched.groupBy("listing_id", F.col("h.day").alias("load_date")).agg(
         F.max_by(F.struct("h", "d"), F.col("log_date")).alias("_w"))
@@ -148,6 +150,16 @@ def daily_snapshot(ingest_log: DataFrame, raw_header: DataFrame, raw_detail: Dat
     return snapshot_rows(log_pairs(ingest_log), raw_header, raw_detail, run_time, decode)
 
 
+def header_days(ingest_log: DataFrame, raw_header: DataFrame) -> DataFrame:
+    """Location, price and sold flag of every snapshot day, without reading any details."""
+    m = asof_backward_many(log_pairs(ingest_log), "listing_id", "log_date",
+                           {"h": _header_side(raw_header, ["location", "price"])})
+    days = m.where(F.col("h").isNotNull()).groupBy("listing_id", F.col("h.day").alias("load_date")).agg(
+        F.any_value("h").alias("h"))
+    return days.select("listing_id", "load_date", F.col("h.location").alias("location"),
+                       cleaning.clean_price("h.price").alias("price"), cleaning.is_sold("h.price").alias("sold"))
+
+
 def cut_at(df: DataFrame, day: dt.date | str) -> DataFrame:
     """Rows whose UTC day of ``load_date`` is on or before ``day`` (pushed to the scan)."""
     return df.where(before_day_end("load_date", day))

@@ -5,24 +5,25 @@ the driver. Per-day exports partition the write by a copy of the day, so
 each record keeps its own ``load_date``, and then give each day's folder its
 published name (``<prefix>yyyy-MM-dd``) with a metadata-only rename.
 
-Exports never delete: a target that already holds a finished export is left
-as it is and the write is skipped, so re-running a job changes no export.
+Every export goes to a new version folder under its target and counts once
+its marker file is there. Readers take the newest finished version
+(:func:`current`), so a failed run never hides or breaks the one before it, a
+rerun publishes what the tables hold by then, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import uuid
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from carledger.functions.dates import utc_day
 
 EXPORT_DAY = "export_date"
-BY_DAY_MARKER = "_EXPORTED"
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd",
                 "ignoreNullFields": "true"}
 
@@ -30,10 +31,29 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateForma
 DONE_MARKER = "_SUCCESS"
 
 
-def finished(spark: SparkSession, path: str, marker: str = DONE_MARKER) -> bool:
-    """Whether ``path`` already holds a finished export."""
+def current(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest finished export under ``path``, if there is one."""
     fs, jvm = _fs(spark, path)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, marker))))
+    done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "version-*", DONE_MARKER)))
+    return max((str(s.getPath().getParent()) for s in done or []), default=None)
+
+
+def _new_version(path: str) -> str:
+    return os.path.join(path, f"version-{time.time_ns():020d}")
+
+
+def _mark_done(spark: SparkSession, version: str) -> None:
+    fs, jvm = _fs(spark, version)
+    fs.create(jvm.org.apache.hadoop.fs.Path(os.path.join(version, DONE_MARKER))).close()
+
+
+def _nothing_to_write(df: DataFrame, path: str) -> bool:
+    """Whether ``df`` is empty. Earlier rows under ``path`` then give way to a version without files."""
+    if not df.isEmpty():
+        return False
+    if current(df.sparkSession, path):
+        _mark_done(df.sparkSession, _new_version(path))
+    return True
 
 
 def write_json(df: DataFrame, path: str) -> bool:
@@ -41,9 +61,9 @@ def write_json(df: DataFrame, path: str) -> bool:
 
     Returns whether anything was written.
     """
-    if finished(df.sparkSession, path) or df.isEmpty():
+    if _nothing_to_write(df, path):
         return False
-    df.write.mode("errorifexists").options(**JSON_OPTIONS).json(path)
+    df.write.mode("errorifexists").options(**JSON_OPTIONS).json(_new_version(path))
     return True
 
 
@@ -55,24 +75,36 @@ def write_json_arrays(df: DataFrame, path: str, rows_per_array: int = 100_000) -
     whatever the keys or repeated rows in the data. An empty table writes no
     file.
     """
-    if finished(df.sparkSession, path) or df.isEmpty():
+    if _nothing_to_write(df, path):
         return False
     chunk = F.floor(F.monotonically_increasing_id() / F.lit(rows_per_array))
     arrays = (df.withColumn("_chunk", chunk).groupBy("_chunk")
               .agg(F.to_json(F.collect_list(F.struct(*df.columns)), JSON_OPTIONS).alias("value")))
-    arrays.select("value").write.mode("errorifexists").text(path)
+    arrays.select("value").write.mode("errorifexists").text(_new_version(path))
     return True
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Records of files written by :func:`write_json_arrays`."""
-    from pyspark.sql.types import ArrayType
-    text = spark.read.text(path)
-    return text.select(F.explode(F.from_json("value", ArrayType(schema), JSON_OPTIONS)).alias("r")).select("r.*")
+    return read_text(spark, path).select(F.explode(F.from_json("line", ArrayType(schema), JSON_OPTIONS)).alias("r")).select("r.*")
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
+    """Records of the newest export under ``path``; none if there is no export."""
+    version = current(spark, path)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).options(**JSON_OPTIONS).json(version)
+
+
+def read_json_in_order(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like :func:`read_json`, with the records in file-name and line order."""
+    if current(spark, path) is None:
+        return spark.createDataFrame([], schema)
+    place = [F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+             F.monotonically_increasing_id().alias("_line")]
+    return (read_json(spark, path, schema).select("*", *place).orderBy("_file", "_block", "_line")
+            .select(*schema.fieldNames()))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -88,9 +120,10 @@ def write_json_by_day(df: DataFrame, folder: str, prefix: str, ts_col: str = "lo
     group folders written.
     """
     spark = df.sparkSession
-    if finished(spark, folder, BY_DAY_MARKER) or df.isEmpty():
+    if _nothing_to_write(df, folder):
         return []
-    staging = os.path.join(folder, f"_by_day-{uuid.uuid4().hex[:12]}")
+    version = _new_version(folder)
+    staging = os.path.join(version, "_by_day")
     (df.withColumn(EXPORT_DAY, utc_day(ts_col)).hint("rebalance", EXPORT_DAY).write.mode("errorifexists")
        .partitionBy(EXPORT_DAY).options(**JSON_OPTIONS).json(staging))
     fs, jvm = _fs(spark, staging)
@@ -99,18 +132,20 @@ def write_json_by_day(df: DataFrame, folder: str, prefix: str, ts_col: str = "lo
         name = status.getPath().getName()
         m = re.fullmatch(rf"{EXPORT_DAY}=(\d{{4}}-\d{{2}}-\d{{2}})", name)
         if status.isDirectory() and m:
-            target = os.path.join(folder, f"{prefix}{m.group(1)}")
+            target = os.path.join(version, f"{prefix}{m.group(1)}")
             if not fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(target)):
                 raise RuntimeError(f"could not publish {target}")
             written.append(target)
-    fs.create(jvm.org.apache.hadoop.fs.Path(os.path.join(folder, BY_DAY_MARKER))).close()
+    _mark_done(spark, version)
     return sorted(written)
 
 
 def read_json_by_day(spark: SparkSession, folder: str, prefix: str, schema: StructType) -> DataFrame:
     """Records of every ``<prefix>yyyy-MM-dd`` group, with the group's day as ``export_date``."""
-    pattern = os.path.join(folder, f"{prefix}[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]")
-    df = spark.read.schema(schema).options(**JSON_OPTIONS).json(pattern)
+    version = current(spark, folder)
+    if version is None:
+        return spark.createDataFrame([], schema).withColumn(EXPORT_DAY, F.lit(None).cast("date"))
+    df = spark.read.schema(schema).options(recursiveFileLookup=True, **JSON_OPTIONS).json(version)
     day = F.regexp_extract(F.col("_metadata.file_path"), re.escape(prefix) + r"(\d{4}-\d{2}-\d{2})/", 1)
     return df.select(*schema.fieldNames(), day.cast("date").alias(EXPORT_DAY))
 
@@ -121,9 +156,7 @@ def write_sorted_json(df: DataFrame, path: str, order: list[str]) -> None:
     A global sort range-partitions the rows, and part files are numbered in
     range order.
     """
-    if finished(df.sparkSession, path):
-        return
-    df.orderBy(*order).write.mode("errorifexists").options(**JSON_OPTIONS).json(path)
+    df.orderBy(*order).write.mode("errorifexists").options(**JSON_OPTIONS).json(_new_version(path))
 
 
 def delimited_lines(df: DataFrame, sep: str = "|") -> DataFrame:
@@ -139,9 +172,12 @@ def delimited_lines(df: DataFrame, sep: str = "|") -> DataFrame:
 
 
 def write_text(lines: DataFrame, path: str) -> None:
-    if not finished(lines.sparkSession, path):
-        lines.write.mode("errorifexists").text(path)
+    lines.write.mode("errorifexists").text(_new_version(path))
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """Lines of the newest export under ``path``; none if there is no export."""
+    version = current(spark, path)
+    if version is None:
+        return spark.createDataFrame([], "line string")
+    return spark.read.text(version).withColumnRenamed("value", "line")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from carledger import jobs
@@ -13,7 +15,7 @@ LAZY_JOBS = [
     "approx_listings_per_day", "price_cuts_before_sale", "decode_details", "vehicle_features",
     "equipment_item_counts", "property_key_counts", "asof_headers", "asof_details", "asof_live_details",
     "headerless_log_rows", "masked_details", "daily_snapshot", "snapshot_range", "listing_summary",
-    "summary_with_sentinels", "summary_as_of", "logged_keys", "orphan_keys", "sales_by_location", "load_audit",
+    "summary_with_sentinels", "summary_as_of", "logged_keys", "orphan_keys", "sales_by_location", "removed_listings", "load_audit",
     "date_extent", "latest_loaded_day", "landing_duplicates", "cleaning_failures", "pending_days",
     "decode_messages", "ingest_log_rows", "resolve_fetches", "extract_pages", "extract_shared_pages",
     "details_from_pages",
@@ -41,6 +43,25 @@ def test_day_cuts_reach_the_scan(spark, sf_tiny, name):
         "GreaterThanOrEqual(load_date" in text
 
 
+PRICE_COLUMNS = {"finnkode", "load_date", "load_time", "price"}
+SCANNED = {
+    "asof_headers": {"finnkode", "load_date", "load_time"},
+    "headerless_log_rows": {"finnkode", "load_date", "load_time"},
+    "asof_details": {"finnkode", "load_date", "load_time", "deleted"},
+    "masked_details": {"finnkode", "load_date", "load_time", "deleted"},
+    "sales_by_location": PRICE_COLUMNS | {"location"},
+    **{name: PRICE_COLUMNS for name in (
+        "price_changes", "price_cuts_per_day", "carry_forward_price", "listing_history", "relisted_listings",
+        "daily_market_counts", "stale_listings", "approx_price_quantiles", "price_cuts_before_sale")},
+}
+
+
+@pytest.mark.parametrize("name", SCANNED)
+def test_histories_read_no_unused_text(spark, sf_tiny, name):
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan(getattr(jobs, name)(spark, sf_tiny)))
+    assert {field.split(":")[0] for schema in schemas for field in schema.split(",")} == SCANNED[name]
+
+
 def test_scans_read_only_needed_columns(spark, sf_tiny):
     text = plan(jobs.listing_urls(spark, sf_tiny))
     assert "ReadSchema: struct<finnkode:bigint>" in text
