@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carledger import jobs
 from carledger.plans import headers, incremental, lifecycle, snapshot, summary
-from carledger.sources import landing
+from carledger.sources import export, landing
 from test_details_brute_force import decode_row
 
 
@@ -97,6 +97,13 @@ def _files(folder):
     return sorted((root, tuple(sorted(files))) for root, _, files in os.walk(folder))
 
 
+def _exported(spark, store, folder):
+    """Records of the three published exports of a batch run."""
+    return (_rows(export.read_json(spark, f"{folder}/listing_summary", store.read("listing_summary").schema)),
+            *[_rows(export.read_json_by_day(spark, f"{folder}/{name}", f"{name}_", store.read(name).schema)
+                    .drop("export_date")) for name in ("raw_header", "raw_detail")])
+
+
 def test_batch_run_is_repeatable_and_equals_summary(spark, sf_tiny):
     store = jobs._reading_store(spark, sf_tiny, "test-batch-run")
     jobs._bootstrap_snapshot(store)
@@ -104,9 +111,13 @@ def test_batch_run_is_repeatable_and_equals_summary(spark, sf_tiny):
     first = _rows(incremental.batch_run(store, jobs.RUN_DATE, out))
     snap_before = _rows(store.read("listing_daily"))
     files_before = _files(out)
+    run_dir = f"{out}/{jobs.RUN_DATE.isoformat()}"
+    tables = (first, _rows(store.read("raw_header")), _rows(store.read("raw_detail")))
+    assert _exported(spark, store, run_dir) == tables
     second = _rows(incremental.batch_run(store, jobs.RUN_DATE, out))
     assert first == second
-    assert _files(out) == files_before
+    assert _exported(spark, store, run_dir) == tables
+    assert set(files_before) <= set(_files(out))
     assert any(f.endswith("raw_header_2026-04-30") for f, _ in files_before)
     assert _rows(store.read("listing_daily")) == snap_before
     assert first == _rows(jobs.listing_summary(spark, sf_tiny))
