@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from carledger.functions import cleaning, payloads
 from carledger.functions.dates import utc_day, utc_midnight
-from carledger.plans import (details, headers, incremental, ingest, lifecycle, messages, monitoring, pages,
-                             snapshot, summary)
+from carledger.plans import (details, fair_price, headers, incremental, ingest, lifecycle, messages, monitoring, pages,
+                             snapshot, summary, versions)
 from carledger.session import new_work_dir
 from carledger.sources import export, landing, sync
 from carledger.sources.store import TableStore
@@ -164,8 +164,14 @@ def _landing3(spark: SparkSession, source_dir: str):
 
 
 def daily_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole daily snapshot, written partitioned by day and read back."""
-    path = f"{new_work_dir(spark, 'daily-snapshot')}/{incremental.SNAPSHOT_TABLE}"
+    """The whole daily snapshot, written partitioned by day and read back.
+
+    Logged adverts and days without a header are reported in the table
+    ``headerless_log_rows`` beside it.
+    """
+    folder = new_work_dir(spark, "daily-snapshot")
+    path = f"{folder}/{incremental.SNAPSHOT_TABLE}"
+    headerless_log_rows(spark, source_dir).write.parquet(f"{folder}/headerless_log_rows")
     rows = snapshot.daily_snapshot(*_landing3(spark, source_dir))
     rows.withColumn("day", F.col("load_date")).hint("rebalance", "day").write.partitionBy("day").parquet(path)
     return spark.read.parquet(path).select(*rows.columns)
@@ -175,6 +181,11 @@ def snapshot_range(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshot.snapshot_range(*_landing3(spark, source_dir), RANGE_START, RANGE_END)
 
 
+def listing_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each advert's states with the days they held."""
+    return versions.listing_versions(snapshot.daily_snapshot(*_landing3(spark, source_dir)))
+
+
 # --- summary ---------------------------------------------------------------
 
 def _summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,6 +217,13 @@ def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return summary.orphan_keys(landing.ingest_log(spark, source_dir), landing.raw_header(spark, source_dir))
 
 
+def fair_price_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each advert's asking price against the price that similar cars suggest."""
+    path = f"{new_work_dir(spark, 'fair-price')}/cars"
+    _summary(spark, source_dir).select(*fair_price.MODEL_COLUMNS).write.parquet(path)
+    return fair_price.fair_price_estimates(spark.read.parquet(path))
+
+
 def removed_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     return details.removed_listings(landing.raw_header(spark, source_dir), landing.raw_detail(spark, source_dir))
 
@@ -238,6 +256,12 @@ def landing_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.landing_duplicates(_landing_tables(spark, source_dir))
 
 
+def ingest_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Advert-days on which the header table and the messages disagree."""
+    return monitoring.ingest_reconciliation(landing.advert_messages(spark, source_dir),
+                                            landing.raw_header(spark, source_dir))
+
+
 def landing_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rule violations, also written to a quarantine table under the working folder."""
     problems = monitoring.landing_validation(_landing_tables(spark, source_dir))
@@ -484,3 +508,21 @@ def keyed_store_sync(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_cuts_before_sale(spark: SparkSession, source_dir: str) -> DataFrame:
     return lifecycle.price_cuts_before_sale(_prices(spark, source_dir))
+
+
+def time_to_sale_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifecycle.time_to_sale_quantiles(headers.daily_offers(landing.raw_header(spark, source_dir)))
+
+
+def keyed_store_sync_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mirror the landing tables, the snapshot and the summary into a keyed Parquet store; the rows it then holds."""
+    store = TableStore(spark, new_work_dir(spark, "keyed-mirror"))
+    tables = {name: df.withColumn("load_date", utc_midnight(utc_day("load_date")))
+              for name, df in _landing_tables(spark, source_dir).items()}
+    tables["listing_daily"] = store.stage("listing_daily", snapshot.daily_snapshot(*_landing3(spark, source_dir)))
+    tables["listing_summary"] = store.stage("listing_summary",
+                                            summary.listing_summary(tables["listing_daily"], RUN_DATE))
+    target = sync.KeyedTarget(store=store)
+    for name, rows in tables.items():
+        target.write(name, rows, sync.TABLE_KEYS[name])
+    return sync.stored_rows(store)

@@ -32,6 +32,14 @@ def daily_prices(raw_header: DataFrame) -> DataFrame:
         cleaning.clean_price("price").alias("price"), cleaning.is_sold("price").alias("sold"))
 
 
+def daily_offers(raw_header: DataFrame) -> DataFrame:
+    """Like :func:`daily_prices`, with location and model year."""
+    return daily_headers(raw_header, ["price", "location", "year"]).select(
+        F.col("finnkode").cast("bigint").alias("listing_id"), F.col("day").alias("load_date"),
+        cleaning.clean_price("price").alias("price"), cleaning.is_sold("price").alias("sold"),
+        "location", cleaning.clean_year("year").alias("year"))
+
+
 def latest_per_listing(raw_header: DataFrame) -> DataFrame:
     """Newest daily header of every advert, cleaned."""
     daily = cleaned_daily_headers(raw_header)

@@ -227,3 +227,25 @@ def price_cuts_before_sale(daily: DataFrame) -> DataFrame:
         .alias("total_cut"))
         .select("listing_id", "sold_date", "lead_time_sold", "cuts_before_sale", "total_cut",
                 F.try_divide(F.col("total_cut").cast("double"), F.col("price_first")).alias("cut_share")))
+
+
+def time_to_sale_quantiles(daily: DataFrame) -> DataFrame:
+    """Median and 90th percentile of days to the first sale, by location and five-year band of model years.
+
+    ``daily`` has ``location`` and ``year`` beside the price columns. The
+    quantiles are exact: adverts are counted per number of days first, so a
+    popular location reaches the ranking as one row per number of days.
+    """
+    latest = F.max_by(F.struct("location", "year"), "load_date").alias("latest")
+    sales = (daily.groupBy("listing_id").agg(latest, *lifecycle_aggregates()).where(F.col("sold_date").isNotNull())
+             .select("latest.*", derived_lifecycle_columns()[1].alias("days")))
+    group = ["location", "year_from"]
+    counts = (sales.groupBy("location", (F.col("year") - F.col("year") % 5).alias("year_from"), "days")
+              .agg(F.count(F.lit(1)).alias("n")))
+    whole = Window.partitionBy(*group)
+    ranked = counts.select(*group, "days", F.sum("n").over(whole).alias("total"),
+                           F.sum("n").over(whole.orderBy("days")).alias("rank"))
+    return ranked.groupBy(*group).agg(
+        F.max("total").alias("sold_listings"),
+        F.min(F.when(F.col("rank") * 2 >= F.col("total"), F.col("days"))).alias("median_days"),
+        F.min(F.when(F.col("rank") * 10 >= F.col("total") * 9, F.col("days"))).alias("p90_days"))

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carledger.functions import cleaning
-from carledger.functions.dates import as_date, midnight_instant, utc_day
+from carledger.functions.dates import as_date, midnight_instant, utc_day, utc_midnight
+from carledger.operators.latest import daily_headers
+from carledger.plans.messages import decode_messages, header_rows, winning_observations
 
 
 def _stack(tables: Mapping[str, DataFrame], build: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
@@ -118,3 +120,33 @@ def cleaning_failures(raw_header: DataFrame) -> DataFrame:
     failures = raw_header.select("finnkode", F.explode(F.filter(fields, lambda f: f.isNotNull())).alias("f"))
     return (failures.groupBy(F.col("f.field").alias("field"), F.col("f.raw_value").alias("raw_value"))
             .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("finnkode").alias("listings")))
+
+
+COMPARED = ("title", "location", "year", "km", "price")
+
+
+def ingest_reconciliation(advert_messages: DataFrame, raw_header: DataFrame) -> DataFrame:
+    """Advert-days that only one of messages and header table has, or that differ in their raw text.
+
+    Only header days within the span of the messages count; the span is
+    found first and then cuts the header scan. Both sides have one row per
+    advert and day before they meet.
+    """
+    def daily(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(F.col("finnkode").cast("bigint").alias("listing_id"), utc_day("load_date").alias("load_date"),
+                           F.struct(*COMPARED).alias(side))
+
+    span = advert_messages.agg(utc_midnight(utc_day(F.min("received_at"))).alias("first"),
+                               utc_midnight(F.date_add(utc_day(F.max("received_at")), 1)).alias("end"))
+    spanned = raw_header.where((F.col("load_date") >= span.select("first").scalar())
+                               & (F.col("load_date") < span.select("end").scalar()))
+    sent = daily(header_rows(winning_observations(decode_messages(advert_messages))), "sent")
+    landed = daily(daily_headers(spanned, COMPARED), "landed")
+    unequal = F.array_compact(F.array(*[
+        F.when(~F.col(f"sent.{c}").eqNullSafe(F.col(f"landed.{c}")), F.lit(c)) for c in COMPARED]))
+    problem = (F.when(F.col("landed").isNull(), "not_landed").when(F.col("sent").isNull(), "no_message")
+               .when(F.size(unequal) > 0, "differs"))
+    return (sent.join(landed, ["listing_id", "load_date"], "full")
+            .select("listing_id", "load_date", problem.alias("problem"),
+                    F.when(problem == "differs", unequal).alias("differing"))
+            .where(F.col("problem").isNotNull()))

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carledger.functions.dates import utc_day
 from carledger.sources.store import TableStore
 
 # Primary key of each mirrored table.
@@ -66,3 +68,34 @@ def sync_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: Ke
                        F.count_distinct(*[F.col(k) for k in key]).alias("distinct_keys")).first()
         report.append((name, stats["rows_written"], stats["distinct_keys"]))
     return spark.createDataFrame(report, "table_name string, rows_written bigint, distinct_keys bigint")
+
+
+#: Tables whose rows :func:`stored_rows` shows.
+MIRRORED = ("raw_header", "raw_detail", "ingest_log", "listing_daily", "listing_summary")
+
+
+def stored_rows(store: TableStore) -> DataFrame:
+    """The rows of all mirrored tables in one shape: key, write time, and the other columns as text by name."""
+    rows = [_as_record(name, store.read(name)) for name in MIRRORED]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def _as_record(name: str, rows: DataFrame) -> DataFrame:
+    types = dict(rows.dtypes)
+    landing = types.get("load_date") == "timestamp"
+    decoded = types.get("equipment") == "array<string>"
+    apart = {"listing_id", "finnkode", "load_date", "load_time", "_bucket",
+             *(("properties", "equipment") if decoded else ())}
+    names = [c for c in rows.columns if c not in apart]
+    texts = F.map_from_arrays(F.array(*[F.lit(c) for c in names]).cast("array<string>"),
+                              F.array(*[F.col(c).cast("string") for c in names]).cast("array<string>"))
+    nothing = F.lit(None)
+    return rows.select(
+        F.lit(name).alias("table_name"),
+        F.col("finnkode" if "finnkode" in types else "listing_id").cast("bigint").alias("listing_id"),
+        (utc_day("load_date") if landing else F.col("load_date") if "load_date" in types else nothing.cast("date"))
+        .alias("load_date"),
+        (F.col("load_time") if landing else nothing.cast("timestamp")).alias("load_time"),
+        F.map_filter(texts, lambda _, text: text.isNotNull()).alias("fields"),
+        (F.col("properties") if decoded else nothing.cast("map<string,string>")).alias("properties"),
+        (F.col("equipment") if decoded else nothing.cast("array<string>")).alias("equipment"))
