@@ -172,9 +172,9 @@ def daily_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "daily-snapshot")
     path = f"{folder}/{incremental.SNAPSHOT_TABLE}"
     headerless_log_rows(spark, source_dir).write.parquet(f"{folder}/headerless_log_rows")
-    rows = snapshot.daily_snapshot(*_landing3(spark, source_dir))
-    rows.withColumn("day", F.col("load_date")).hint("rebalance", "day").write.partitionBy("day").parquet(path)
-    return spark.read.parquet(path).select(*rows.columns)
+    rows = snapshot.daily_snapshot(*_landing3(spark, source_dir)).withColumn("day", F.col("load_date"))
+    rows.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.drop("day").columns)
 
 
 def snapshot_range(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -118,6 +118,8 @@ def header_upsert(store: TableStore, messages: DataFrame, url_prefix: str = clea
 
 def stream_written_headers(store: TableStore) -> DataFrame:
     """The header rows the ingest wrote: stored headers of every (advert, day) it has a winner for."""
+    if not store.exists(WINNERS):
+        return store.read("raw_header").limit(0)
     pairs = (store.spark.read.parquet(store.path(WINNERS))
              .select(F.col("listing_id").alias("finnkode"), F.col("day")))
     headers = store.spark.read.parquet(store.path("raw_header"))

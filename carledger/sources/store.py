@@ -28,6 +28,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carledger.functions.dates import as_date, midnight_instant, utc_day
 
@@ -53,6 +54,7 @@ class TableStore:
         self.files_per_partition = files_per_partition
         self.key_buckets = key_buckets
         self._attached: dict[str, DataFrame] = {}
+        self._schemas: dict[str, StructType] = {}
 
     def attach(self, name: str, rows: DataFrame) -> None:
         """Serve reads of ``name`` from ``rows`` (for example landing files) until it is written here.
@@ -81,12 +83,20 @@ class TableStore:
         """The table's rows, without the derived ``day`` partition column of landing tables."""
         if name in self._attached and not self._written(name):
             return self._attached[name]
-        df = self.spark.read.parquet(self.path(name))
+        df = self._stored(name)
         return df.drop(*[c for c in (DERIVED_PARTITION, KEY_BUCKET) if c in df.columns])
 
+    def _stored(self, name: str) -> DataFrame:
+        """All columns of a written table; partitioned tables without rows have no files to tell them."""
+        if name not in self._schemas:
+            return self.spark.read.parquet(self.path(name))
+        if not self._written(name):
+            return self.spark.createDataFrame([], self._schemas[name])
+        return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
+
     def _read_partitions(self, name: str, partition_col: str, parts: Sequence[tuple],
                          keep_partition: bool) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
+        df = self._stored(name)
         if KEY_BUCKET in df.columns:
             cond = None
             for value, bucket in parts:
@@ -112,6 +122,7 @@ class TableStore:
         if partition_col not in kept.columns:
             kept = kept.withColumn(partition_col, _partition_value(partition_col, kept))
         kept, cols = self._with_bucket(kept, partition_col, key)
+        self._schemas[name] = kept.schema
         self._clustered(kept, cols, key).write.partitionBy(*cols).mode("overwrite").parquet(self.path(name))
 
     def upsert(self, name: str, new_rows: DataFrame, key: Sequence[str], order: Sequence[Column] = (),
@@ -129,6 +140,8 @@ class TableStore:
                         .distinct().collect() if r[0] is not None})
         touched = sorted({p for p, _ in parts})
         if not touched:
+            if not self.exists(name):
+                self._schemas[name] = new_rows.schema
             return []
         merged = fresh
         if name in self._attached and not self._written(name):
@@ -144,6 +157,7 @@ class TableStore:
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace an unpartitioned table whole (staged first, so it may read itself)."""
         staged = self._stage(name, rows)
+        self._schemas.pop(name, None)
         staged.write.mode("overwrite").parquet(self.path(name))
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
@@ -180,6 +194,7 @@ class TableStore:
         if partition_col not in rows.columns:
             rows = rows.withColumn(partition_col, _partition_value(partition_col, rows))
         rows, cols = self._with_bucket(rows, partition_col, key)
+        self._schemas[name] = rows.schema
         staged = self._stage(name, self._clustered(rows, cols, key), cols)
         (staged.write.partitionBy(*cols).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))

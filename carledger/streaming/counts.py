@@ -26,6 +26,9 @@ ELEMENTS = "stream_elements"
 DAILY_COUNTS = "stream_daily_counts"
 LIVE_OBS = "live_observations"
 LIVE_PRICE = "live_price"
+LATEST_PRICE_SCHEMA = ("listing_id bigint, first_seen timestamp, last_seen timestamp, price int, sold boolean, "
+                       "observations bigint")
+DAILY_COUNTS_SCHEMA = "load_date date, messages bigint, headers bigint, listings bigint, rejected bigint"
 OBS_KEY = ["kafka_partition", "msg_offset", "pos"]
 
 
@@ -92,7 +95,9 @@ def update_latest_price(store: TableStore, batch: DataFrame, batch_id: str = "",
 
 
 def latest_price(store: TableStore) -> DataFrame:
-    """The live table in its published shape."""
+    """The live table in its published shape; empty before the first message."""
+    if not store.exists(LIVE_PRICE):
+        return store.spark.createDataFrame([], LATEST_PRICE_SCHEMA)
     live = store.spark.read.parquet(store.path(LIVE_PRICE))
     raw = F.col("last.raw_price")
     return live.select("listing_id", "first_seen", F.col("last.o.received_at").alias("last_seen"),
@@ -101,6 +106,9 @@ def latest_price(store: TableStore) -> DataFrame:
 
 
 def daily_counts(store: TableStore) -> DataFrame:
+    """Counts per day of receipt; empty before the first message."""
+    if not store.exists(DAILY_COUNTS):
+        return store.spark.createDataFrame([], DAILY_COUNTS_SCHEMA)
     return store.spark.read.parquet(store.path(DAILY_COUNTS)).select(
         "load_date", "messages", "headers", "listings", "rejected")
 

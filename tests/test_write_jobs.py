@@ -68,3 +68,28 @@ def test_sync_reads_back_all_tables(spark, sf_tiny):
 def test_an_end_of_1900_means_not_sold(spark):
     days = spark.createDataFrame([("2026-03-01", "2026-03-11"), ("2026-03-01", "1900-01-01"), ("x", None)], "a string, b string")
     assert [r[0] for r in days.select(days_between_text(F.col("a"), F.col("b"))).collect()] == [10, None, None]
+
+
+@pytest.fixture(scope="module")
+def no_rows(spark, sf_tiny):
+    folder = new_work_dir(spark, "no-rows")
+    for name in (*landing.LANDING_TABLES, "load_marker", "advert_messages", "fetched_pages"):
+        landing.read_table(spark, sf_tiny, name).limit(0).write.parquet(landing.table_path(folder, name))
+    return folder
+
+
+@pytest.mark.parametrize("name", [
+    "daily_snapshot", "incremental_snapshot", "batch_run", "header_upsert", "ingest_backfill", "stream_ingest",
+    "stream_daily_counts", "stream_latest_price", "keyed_store_sync_parquet", "export_headers_by_day"])
+def test_jobs_take_empty_tables(spark, no_rows, name):
+    assert getattr(jobs, name)(spark, no_rows).collect() == []
+
+
+def test_empty_live_tables_have_the_columns_of_full_ones(spark, no_rows, sf_tiny):
+    for job in (jobs.stream_latest_price, jobs.stream_daily_counts):
+        assert job(spark, no_rows).dtypes == job(spark, sf_tiny).dtypes
+
+
+def test_bootstrapped_markers_and_mirror_without_rows(spark, no_rows):
+    assert {r.table_name for r in jobs.load_markers(spark, no_rows).collect()} == {"listing_daily", "listing_summary"}
+    assert all(r["rows"] == 0 for r in jobs.keyed_store_sync(spark, no_rows).collect() if r.table_name != "load_marker")
