@@ -2,9 +2,10 @@
 
 Common words are spread evenly over natural text and hardly occur in menus or
 lists. Each run of them is an anchor, and the chain of content words after it
-a signature (Theobald et al., "SpotSigs", 2008). A fingerprint is the set of a
-text's signatures; two are alike as far as these sets overlap. All steps are
-built-in Spark functions.
+a signature (Theobald et al., "SpotSigs", 2008). Words too far from an anchor
+start chains of their own, so that every part of a text counts. A fingerprint
+is the set of a text's signatures; two are alike as far as these sets overlap.
+All steps are built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -22,18 +23,22 @@ def with_signatures(docs: DataFrame, text: str, name: str, common_words: list[st
                     chain_words: int = CHAIN_WORDS) -> DataFrame:
     """Add the sorted set of hashed signatures of the text column ``text`` as column ``name``.
 
-    Words are runs of letters and digits in lower case. A signature is made of
-    the first ``chain_words`` words between an anchor and the next one. In a
-    text without any anchor each word is a signature; a null text and one
-    without words have none.
+    Words are runs of letters and digits in lower case; content words are those
+    not in ``common_words``. The text's start and each run of common words are
+    anchors. A signature is a chain of ``chain_words`` content words, running on
+    past further anchors. One starts after each anchor and at each word that the
+    chain of the anchor before it doesn't reach. A text without content words
+    has none.
     """
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    anchor = rf" (?:{'|'.join(sorted(set(common_words)))})(?= )"
-    spots = docs.withColumn(name, F.split(words, anchor))
-    spots = spots.withColumn(name, F.when(F.size(name) > 1, F.slice(name, 2, 1 << 30)).otherwise(F.split(F.element_at(name, 1), " ")))
-    chain = lambda s: F.hash(F.substring_index(F.ltrim(s), " ", chain_words))
-    chains = F.transform(F.filter(name, lambda s: F.ltrim(s) != ""), chain)
-    return spots.withColumn(name, F.array_sort(F.array_distinct(chains)))
+    words = F.concat(F.lit(" | "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    common = rf" +(?:{'|'.join(sorted(set(common_words)))})(?= )"
+    # "|" marks the word after an anchor and "~" the further words of its chain.
+    marked = F.rtrim(F.regexp_replace(F.regexp_replace(words, common, " |"), r" [ |]*\| +", " |"), F.lit(" |"))
+    for _ in range(chain_words - 1):
+        marked = F.regexp_replace(marked, r"([|~][^ ]+ )(?=[^|~])", "$1~")
+    chains = F.regexp_extract_all(marked, F.lit(rf" (?=([^~ ][^ ]*(?: [^ ]+){{0,{chain_words - 1}}}))"), F.lit(1))
+    hashes = F.transform(chains, lambda s: F.hash(F.translate(s, "|~", "")))
+    return docs.withColumn(name, F.array_sort(F.array_distinct(hashes)))
 
 
 def as_text(found) -> F.Column:

@@ -72,6 +72,17 @@ def test_edited_texts_take_from_the_next_document(spark):
     assert len({got[i].fingerprint for i in docs if docs[i] == texts[0]}) == 1
 
 
+def test_every_part_of_a_text_is_fingerprinted(spark):
+    far = " ".join(f"w{i}" for i in range(60))
+    texts = [f"{far} the", f"x{far} the", f"{far} la y", f"{far} la z", "", "one the two a three four five six", "two three four",
+             "the " * 100_000 + "one"]
+    rows = spotsigs.with_signatures(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "text", "found")
+    found = {r.doc_id: set(r.found) for r in rows.collect()}
+    assert found[4] == set() and len(found[0]) == 58
+    assert len(found[0] - found[1]) == 1 and found[2] != found[3] and len(found[2] & found[3]) > 50
+    assert found[6] < found[5] and len(found[5]) == 4 and len(found[7]) == 1
+
+
 def test_blocks_hand_over_their_first_document(spark, monkeypatch):
     monkeypatch.setattr(spotsigs, "BLOCK_ROWS", 3)
     ids = [1, 2, 3, 50, 51, 900, 901, 902, 903, 904, 5000]
