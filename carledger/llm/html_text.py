@@ -2,8 +2,9 @@
 
 Tags open and close elements as in a browser, which closes paragraphs, list
 items and table cells whose end tags are left out. Hidden elements are
-skipped. Blocks start on lines of their own, lists keep their marks and
-depth, and the cells of a table are aligned in columns.
+skipped, and of drawings only the texts are shown. Blocks start on lines of
+their own, lists keep their marks and depth, and the cells of a table are
+aligned in columns.
 """
 
 from __future__ import annotations
@@ -21,12 +22,16 @@ TAG = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>|[!?/][^>]*+>)""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
+#: A last slash that belongs to an unquoted value and doesn't close a drawn element.
+UNCLOSED = re.compile(r"""=\s*[^\s"']*/\Z""")
 CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never shown.
-UNSEEN = frozenset("head title script style template noscript iframe datalist object audio video canvas svg".split())
+UNSEEN = frozenset("head title script style template noscript iframe datalist object audio video canvas".split())
+#: Elements of a drawing that aren't shown where they stand.
+UNDRAWN = frozenset("defs symbol clippath mask pattern marker desc metadata".split())
 #: Elements whose content is text up to their end tag, whatever it looks like.
 RAW = frozenset("script style title textarea iframe noscript".split())
 #: Blocks set off by an empty line.
@@ -136,10 +141,14 @@ class Page:
         self.lists: list[int | None] = []
         self.tables: list[Table] = []
         self.outer = self.out = Writer()
-        self.literal = 0
+        self.literal = self.drawings = 0
+
+    def drawn(self) -> str:
+        """The innermost of a drawing, a text in it and a page part in it; empty outside drawings."""
+        return next((t for t in reversed(self.open) if t in ("svg", "text", "foreignobject")), "") if self.drawings else ""
 
     def text(self, data: str) -> None:
-        if self.hidden_from is not None or not data:
+        if self.hidden_from is not None or not data or self.drawn() == "svg":
             return
         data = unescape(data) if "&" in data else data
         if self.literal:
@@ -148,13 +157,16 @@ class Page:
             self.out.text(data)
 
     def start(self, tag: str, source: str) -> None:
+        drawn = self.drawn()
+        if (tag == "svg" or drawn in ("svg", "text")) and source.endswith("/") and not UNCLOSED.search(source):
+            return
         if tag in BLOCKS and tag != "option":
             self.close({"p"}, {"table", "td", "th", "button", "object"})
         if tag in IMPLIED:
             self.close(*IMPLIED[tag])
         attributes = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(source)} if source.strip(" /") else {}
         seen = self.hidden_from is None
-        if seen and (tag in UNSEEN or "hidden" in attributes or CONCEALED.search(attributes.get("style", ""))
+        if seen and (tag in UNSEEN or drawn and tag in UNDRAWN or "hidden" in attributes or CONCEALED.search(attributes.get("style", ""))
                      or tag == "dialog" and "open" not in attributes):
             seen = False
             if tag not in VOID:
@@ -163,7 +175,11 @@ class Page:
             self.open.append(tag)
         if not seen:
             return
-        if tag == "br":
+        if tag == "svg":
+            self.drawings += 1
+        elif tag == "text" and drawn:
+            self.out.text(" ")
+        elif tag == "br":
             self.out.line.append("\n")
         elif tag in BLOCKS:
             self.out.end_line(tag in SPACED and not (tag in ("ul", "ol") and self.lists))
@@ -201,7 +217,11 @@ class Page:
             if len(self.open) == self.hidden_from:
                 self.hidden_from = None
             return
-        if tag in BLOCKS:
+        if tag == "svg":
+            self.drawings -= 1
+        elif tag == "text" and self.drawings:
+            self.out.text(" ")
+        elif tag in BLOCKS:
             self.out.end_line(tag in SPACED and not (tag in ("ul", "ol") and len(self.lists) > 1))
         if tag in ("ul", "ol"):
             self.lists.pop()
@@ -233,7 +253,7 @@ def render(html: str) -> str:
             page.end(name)
             continue
         page.start(name, tag[3])
-        if name in RAW:
+        if name in RAW and page.open[-1:] == [name]:
             close = re.compile(rf"</{name}(?=[\s/>])", re.I).search(html, at)
             stop = close.start() if close else len(html)
             page.text(html[at:stop])

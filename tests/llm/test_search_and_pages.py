@@ -49,6 +49,14 @@ def test_layout_of_blocks_lists_and_tables():
                             "Name       Qty\nApple      3\nPear tree  12\n           7\n\ninline")
 
 
+def test_drawings_show_their_texts_only():
+    assert render('<a><svg class="i"/> Label</a>') == "Label"
+    assert render("<svg><title>no</title><path d='M0'/><style/><g>no<text x=1>One <tspan>bar</tspan></text><text>Two</text></g></svg>end") == (
+        "One bar Two end")
+    assert render("<svg><defs><text>no</text></defs><foreignObject><p>Note</foreignObject>no</svg>") == "Note"
+    assert render("<p hidden><svg/><svg><text>no</text></svg></p><svg class=a/>no</svg>yes") == "yes"
+
+
 def test_broken_pages(spark):
     assert render("a < b <b") == "a < b <b"
     assert render("</p></table><td>x</td><li>y") == "x\n- y"
