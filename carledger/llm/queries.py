@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from carledger.llm import html_text, language, mixing, neighbours, packing, quality, simhash, spotsigs, substring, tokens
+from carledger.llm import decontamination, html_text, language, mixing, neighbours, packing, quality, ranked_search, simhash, spotsigs, substring, tokens
 from carledger.llm.common import held_out, read
 
 
@@ -87,3 +87,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def edited_text_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How alike fingerprints are after an edit of the last third, and between neighbouring documents."""
     return spotsigs.compare_edited(read(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is in the benchmark, and in which of its items."""
+    found = decontamination.find_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"), ngram=10)
+    return found.select("doc_id", "n_words", decontamination.hit_words(F.col("spans")).alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"), "spans")
+
+
+def documents_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=10)
