@@ -45,8 +45,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document repeat an earlier one, and a digest of the rest."""
     kept = substring.remove_repeats(read(spark, folder, "documents"), min_words=50)
-    blanks = r"[\x20\x09-\x0D]+"
-    words = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), blanks, " "), "^ | $", "")
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
