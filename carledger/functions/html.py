@@ -17,7 +17,9 @@ from html.parser import HTMLParser
 VOID_TAGS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
                        "meta", "param", "source", "track", "wbr"})
 RAW_TEXT_TAGS = frozenset({"script", "style"})
-WHITESPACE = re.compile(r"\s+")
+#: White space in markup; a no-break space (U+00A0) is text.
+SPACES = " \t\n\f\r"
+WHITESPACE = re.compile(f"[{SPACES}]+")
 
 
 class Element:
@@ -82,7 +84,7 @@ class Element:
 
     def text(self) -> str:
         """Text content, tags removed, white-space runs collapsed to one space, trimmed."""
-        return WHITESPACE.sub(" ", self.raw_text()).strip()
+        return WHITESPACE.sub(" ", self.raw_text()).strip(SPACES)
 
 
 class _TreeBuilder(HTMLParser):

@@ -7,7 +7,7 @@ import datetime as dt
 from carledger.functions import html as H
 from carledger.plans import pages
 
-NBSP = " "
+NBSP = "\u00a0"
 
 SAMPLE = f"""
 <h1 class="tcon">Test car</h1>
@@ -15,7 +15,7 @@ SAMPLE = f"""
 <div class="hide-lt768"><h2>Oslo</h2></div>
 <hr class="mvn">
 <dl class="col-count2from990">
-  <dt>Årsmodell</dt><dd>2010</dd><dt>Girkasse</dt><dd>Automat</dd><dt>Km.stand</dt><dd>90 000 km</dd>
+  <dt>Årsmodell</dt><dd>2010</dd><dt>Girkasse</dt><dd>Automat{NBSP}</dd><dt>Km.stand</dt><dd>90 000 km</dd>
 </dl>
 <ul class="col-count2upto990"><li>Xenon</li><li>Delskinn</li></ul>
 <div class="object-description"><p data-automation-id="d">Med <b>servicehefte</b></p></div>
@@ -24,11 +24,16 @@ SAMPLE = f"""
 
 def test_sample_page():
     f = pages.extract_advert(SAMPLE)
-    assert f["properties"] == {"Årsmodell": "2010", "Girkasse": "Automat", "Km.stand": "90 000 km"}
+    assert f["properties"] == {"Årsmodell": "2010", "Girkasse": f"Automat{NBSP}", "Km.stand": "90 000 km"}
     assert f["equipment"] == ["Xenon", "Delskinn"]
     assert f["information"] == "Med servicehefte"
     assert (f["title"], f["location"], f["year"], f["km"]) == ("Test car", "Oslo", "2010", "90 000 km")
-    assert f["price"] == "80 000,-"
+    assert f["price"] == f"80{NBSP}000,-"
+
+
+def test_no_break_spaces_are_text():
+    root = H.parse(f"<p>{NBSP}A{NBSP}{NBSP}B \n\t C\u2003\f</p>")
+    assert root.find("p").text() == f"{NBSP}A{NBSP}{NBSP}B C\u2003"
 
 
 def test_missing_sections_duplicates_and_unpaired():
@@ -80,5 +85,5 @@ def test_resolve_and_details_from_pages(spark):
     out = sorted(pages.details_from_pages(headers, attempts).collect(), key=lambda r: r.load_date)
     assert [r.deleted for r in out] == [False, True]
     assert out[0].equipment == ["Xenon", "Delskinn"] and out[0].url == url
-    assert out[0].load_time.second == 3
+    assert out[0].load_time.second == 3 and out[0].properties["Girkasse"] == f"Automat{NBSP}"
     assert out[1].properties is None and out[1].load_time.hour == 9

@@ -7,6 +7,8 @@ import re
 import pytest
 
 from carledger import jobs
+from carledger.plans import messages, monitoring, pages, snapshot, summary
+from carledger.sources import landing
 
 LAZY_JOBS = [
     "clean_headers", "daily_dedupe", "latest_per_listing", "point_in_time", "listing_lookup", "listing_urls",
@@ -14,22 +16,36 @@ LAZY_JOBS = [
     "price_cuts_per_day", "relisted_listings", "daily_market_counts", "stale_listings", "approx_price_quantiles",
     "approx_listings_per_day", "price_cuts_before_sale", "decode_details", "vehicle_features",
     "equipment_item_counts", "property_key_counts", "asof_headers", "asof_details", "asof_live_details",
-    "headerless_log_rows", "masked_details", "daily_snapshot", "snapshot_range", "listing_summary",
+    "headerless_log_rows", "masked_details", "snapshot_range",
     "summary_with_sentinels", "summary_as_of", "logged_keys", "orphan_keys", "sales_by_location", "removed_listings", "load_audit",
     "date_extent", "latest_loaded_day", "landing_duplicates", "cleaning_failures", "pending_days",
-    "decode_messages", "ingest_log_rows", "resolve_fetches", "extract_pages", "extract_shared_pages",
-    "details_from_pages",
+    "decode_messages", "resolve_fetches", "extract_pages", "extract_shared_pages",
 ]
 PYTHON_JOBS = {"extract_pages", "extract_shared_pages", "details_from_pages"}
 
 
+def _winners(spark, folder):
+    return messages.winning_observations(messages.decode_messages(landing.advert_messages(spark, folder)))
+
+
+# Jobs that store their rows and read them back: the plan behind the write counts.
+STORED_JOBS = {
+    "daily_snapshot": lambda spark, folder: snapshot.daily_snapshot(*jobs._landing3(spark, folder)),
+    "listing_summary": lambda spark, folder: summary.summary_from_tables(*jobs._landing3(spark, folder), jobs.RUN_DATE),
+    "ingest_log_rows": lambda spark, folder: messages.log_rows(_winners(spark, folder)),
+    "details_from_pages": lambda spark, folder: pages.details_from_pages(
+        messages.header_rows(_winners(spark, folder)), landing.fetched_pages(spark, folder)),
+    "landing_validation": lambda spark, folder: monitoring.landing_validation(jobs._landing_tables(spark, folder)),
+}
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", LAZY_JOBS)
+@pytest.mark.parametrize("name", [*LAZY_JOBS, *STORED_JOBS])
 def test_plan_shape(spark, sf_tiny, name):
-    text = plan(getattr(jobs, name)(spark, sf_tiny))
+    text = plan(STORED_JOBS.get(name, getattr(jobs, name))(spark, sf_tiny))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
     python = "MapInPandas" in text or "ArrowEvalPython" in text or "BatchEvalPython" in text
     assert python == (name in PYTHON_JOBS)
