@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carledger.functions import cleaning, payloads
 from carledger.functions.dates import utc_day, utc_midnight
-from carledger.plans import (details, fair_price, headers, incremental, ingest, lifecycle, messages, monitoring, pages,
+from carledger.plans import (catch_up, details, fair_price, headers, incremental, ingest, lifecycle, messages, monitoring, pages,
                              snapshot, summary, versions)
 from carledger.session import new_work_dir
 from carledger.sources import export, landing, sync
@@ -526,3 +526,15 @@ def keyed_store_sync_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
     for name, rows in tables.items():
         target.write(name, rows, sync.TABLE_KEYS[name])
     return sync.stored_rows(store)
+
+
+def snapshot_catch_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the stored snapshot from its marker day to the run date; the rows that this changed.
+
+    The stored snapshot is first built from the landing rows there were on its marker day.
+    """
+    store = _reading_store(spark, source_dir, "snapshot-catch-up")
+    marker = store.marker_day(incremental.SNAPSHOT_TABLE)
+    if marker is not None:
+        catch_up.catch_up(store, marker)
+    return catch_up.catch_up(store, RUN_DATE)

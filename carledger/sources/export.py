@@ -38,7 +38,7 @@ def current(spark: SparkSession, path: str) -> str | None:
     return max((str(s.getPath().getParent()) for s in done or []), default=None)
 
 
-def _new_version(path: str) -> str:
+def new_version(path: str) -> str:
     return os.path.join(path, f"version-{time.time_ns():020d}")
 
 
@@ -52,7 +52,7 @@ def _nothing_to_write(df: DataFrame, path: str) -> bool:
     if not df.isEmpty():
         return False
     if current(df.sparkSession, path):
-        _mark_done(df.sparkSession, _new_version(path))
+        _mark_done(df.sparkSession, new_version(path))
     return True
 
 
@@ -63,7 +63,7 @@ def write_json(df: DataFrame, path: str) -> bool:
     """
     if _nothing_to_write(df, path):
         return False
-    df.write.mode("errorifexists").options(**JSON_OPTIONS).json(_new_version(path))
+    df.write.mode("errorifexists").options(**JSON_OPTIONS).json(new_version(path))
     return True
 
 
@@ -80,7 +80,7 @@ def write_json_arrays(df: DataFrame, path: str, rows_per_array: int = 100_000) -
     chunk = F.floor(F.monotonically_increasing_id() / F.lit(rows_per_array))
     arrays = (df.withColumn("_chunk", chunk).groupBy("_chunk")
               .agg(F.to_json(F.collect_list(F.struct(*df.columns)), JSON_OPTIONS).alias("value")))
-    arrays.select("value").write.mode("errorifexists").text(_new_version(path))
+    arrays.select("value").write.mode("errorifexists").text(new_version(path))
     return True
 
 
@@ -122,7 +122,7 @@ def write_json_by_day(df: DataFrame, folder: str, prefix: str, ts_col: str = "lo
     spark = df.sparkSession
     if _nothing_to_write(df, folder):
         return []
-    version = _new_version(folder)
+    version = new_version(folder)
     staging = os.path.join(version, "_by_day")
     (df.withColumn(EXPORT_DAY, utc_day(ts_col)).hint("rebalance", EXPORT_DAY).write.mode("errorifexists")
        .partitionBy(EXPORT_DAY).options(**JSON_OPTIONS).json(staging))
@@ -156,7 +156,7 @@ def write_sorted_json(df: DataFrame, path: str, order: list[str]) -> None:
     A global sort range-partitions the rows, and part files are numbered in
     range order.
     """
-    df.orderBy(*order).write.mode("errorifexists").options(**JSON_OPTIONS).json(_new_version(path))
+    df.orderBy(*order).write.mode("errorifexists").options(**JSON_OPTIONS).json(new_version(path))
 
 
 def delimited_lines(df: DataFrame, sep: str = "|") -> DataFrame:
@@ -172,7 +172,7 @@ def delimited_lines(df: DataFrame, sep: str = "|") -> DataFrame:
 
 
 def write_text(lines: DataFrame, path: str) -> None:
-    lines.write.mode("errorifexists").text(_new_version(path))
+    lines.write.mode("errorifexists").text(new_version(path))
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:

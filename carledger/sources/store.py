@@ -31,10 +31,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carledger.functions.dates import as_date, midnight_instant, utc_day
+from carledger.sources.export import current, new_version
 
 MARKER_TABLE = "load_marker"
 DERIVED_PARTITION = "day"
 KEY_BUCKET = "key_bucket"
+REMOVED = "_removed"
 
 
 class TableStore:
@@ -77,7 +79,11 @@ class TableStore:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        if not fs.exists(hpath):
+            return False
+        # A table whose first version was never finished has no rows yet.
+        versions = fs.globStatus(jvm.org.apache.hadoop.fs.Path(os.path.join(self.path(name), "version-*")))
+        return not versions or current(self.spark, self.path(name)) is not None
 
     def read(self, name: str) -> DataFrame:
         """The table's rows, without the derived ``day`` partition column of landing tables."""
@@ -89,7 +95,7 @@ class TableStore:
     def _stored(self, name: str) -> DataFrame:
         """All columns of a written table; partitioned tables without rows have no files to tell them."""
         if name not in self._schemas:
-            return self.spark.read.parquet(self.path(name))
+            return self.spark.read.parquet(current(self.spark, self.path(name)) or self.path(name))
         if not self._written(name):
             return self.spark.createDataFrame([], self._schemas[name])
         return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
@@ -129,6 +135,9 @@ class TableStore:
                partition_col: str = DERIVED_PARTITION) -> list[dt.date]:
         """Merge ``new_rows`` into the table by ``key``; returns the partitions rewritten.
 
+        A new row whose boolean column ``_removed`` is true deletes the stored
+        row of its key; the column itself is not stored.
+
         Among old and new rows of a key, the first in ``order`` wins and a new
         row wins a tie; with no ``order`` the new row always replaces the old.
         The list of touched partitions is a list of days, never data-sized.
@@ -149,16 +158,22 @@ class TableStore:
         if self._written(name):
             old = self._read_partitions(name, partition_col, parts, partition_col in new_rows.columns)
             old = old.withColumn("_new", F.lit(0))
-            merged = old.unionByName(fresh)
+            merged = old.unionByName(fresh, allowMissingColumns=REMOVED in new_rows.columns)
         kept = _one_per_key(merged, key, [*order, F.col("_new").desc()]).drop("_new")
-        self._write(name, kept, partition_col, key)
+        if REMOVED in new_rows.columns:
+            kept = kept.where(~F.coalesce(REMOVED, F.lit(False))).drop(REMOVED)
+        self._write(name, kept, partition_col, key, parts if REMOVED in new_rows.columns else ())
         return touched
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
-        """Replace an unpartitioned table whole (staged first, so it may read itself)."""
-        staged = self._stage(name, rows)
+        """Replace an unpartitioned table whole.
+
+        The rows become a new version beside the last one, which readers keep
+        until the write has finished. So they may come from the table itself,
+        and a failed write changes nothing. Old versions are left to retention.
+        """
         self._schemas.pop(name, None)
-        staged.write.mode("overwrite").parquet(self.path(name))
+        rows.write.parquet(new_version(self.path(name)))
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` once under the store's staging folder and read them back.
@@ -189,8 +204,12 @@ class TableStore:
         spread = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(self.files_per_partition))
         return rows.repartition(*cols, spread)
 
-    def _write(self, name: str, rows: DataFrame, partition_col: str, key: Sequence[str]) -> None:
-        """Stage the merged partitions, then overwrite exactly those partitions of the table."""
+    def _write(self, name: str, rows: DataFrame, partition_col: str, key: Sequence[str],
+               parts: Sequence[tuple] = ()) -> None:
+        """Stage the merged partitions, then overwrite exactly those partitions of the table.
+
+        Those of ``parts`` that have no rows left are overwritten with none.
+        """
         if partition_col not in rows.columns:
             rows = rows.withColumn(partition_col, _partition_value(partition_col, rows))
         rows, cols = self._with_bucket(rows, partition_col, key)
@@ -198,6 +217,11 @@ class TableStore:
         staged = self._stage(name, self._clustered(rows, cols, key), cols)
         (staged.write.partitionBy(*cols).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
+        if parts and self._written(name):
+            left = {tuple(r) for r in staged.select(*cols).distinct().collect()}
+            for part in {p[:len(cols)] for p in parts} - left:
+                folder = "/".join(f"{c}={v}" for c, v in zip(cols, part))
+                staged.drop(*cols).limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
 
     # -- progress markers ------------------------------------------------
 

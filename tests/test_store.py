@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from carledger import jobs
@@ -108,3 +109,17 @@ def test_key_buckets_rewrite_only_touched_buckets(spark):
     plain_rows = sorted(tuple(r) for r in plain.read("t").collect())
     split_rows = sorted(tuple(r) for r in split.read("t").collect())
     assert split_rows == plain_rows and len(split_rows) == 41
+
+
+def test_a_failed_overwrite_keeps_the_last_rows(spark):
+    store = TableStore(spark, new_work_dir(spark, "overwrite"))
+    rows = spark.range(3).withColumnRenamed("id", "a")
+    with pytest.raises(Exception):
+        store.overwrite("t", rows.withColumn("a", F.expr("if(a = 2, raise_error('stop'), a)")))
+    assert not store.exists("t")
+    store.overwrite("t", rows)
+    with pytest.raises(Exception):
+        store.overwrite("t", store.read("t").withColumn("a", F.expr("if(a = 2, raise_error('stop'), a + 10)")))
+    assert sorted(r.a for r in store.read("t").collect()) == [0, 1, 2]
+    store.overwrite("t", store.read("t").where("a > 0"))
+    assert sorted(r.a for r in store.read("t").collect()) == [1, 2]
