@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from carledger.llm import decontamination, html_text, language, mixing, neighbours, packing, quality, ranked_search, simhash, spotsigs, substring, tokens
+from carledger.llm import decontamination, html_text, language, mixing, neighbours, packing, quality, ranked_search, simhash, substring, tokens
 from carledger.llm.common import held_out, read
 
 
@@ -83,11 +83,6 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return html_text.render_pages(read(spark, folder, "pages"))
 
 
-def edited_text_likeness(spark: SparkSession, folder: str) -> DataFrame:
-    """How alike fingerprints are after an edit of the last third, and between neighbouring documents."""
-    return spotsigs.compare_edited(read(spark, folder, "documents"))
-
-
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is in the benchmark, and in which of its items."""
     found = decontamination.find_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"), ngram=10)

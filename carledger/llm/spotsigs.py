@@ -10,13 +10,11 @@ All steps are built-in Spark functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 #: Frequent short words of English, German, French and Spanish.
 COMMON_WORDS = "the a is of der die das und le la les des el los las que".split()
 CHAIN_WORDS = 3
-BLOCK_ROWS = 2000
-MAX_BLOCKS = 100_000
 
 
 def with_signatures(docs: DataFrame, text: str, name: str, common_words: list[str] = COMMON_WORDS,
@@ -36,9 +34,11 @@ def with_signatures(docs: DataFrame, text: str, name: str, common_words: list[st
     marked = F.rtrim(F.regexp_replace(F.regexp_replace(words, common, " |"), r" [ |]*\| +", " |"), F.lit(" |"))
     for _ in range(chain_words - 1):
         marked = F.regexp_replace(marked, r"([|~][^ ]+ )(?=[^|~])", "$1~")
-    chains = F.regexp_extract_all(marked, F.lit(rf" (?=([^~ ][^ ]*(?: [^ ]+){{0,{chain_words - 1}}}))"), F.lit(1))
-    hashes = F.transform(chains, lambda s: F.hash(F.translate(s, "|~", "")))
-    return docs.withColumn(name, F.array_sort(F.array_distinct(hashes)))
+    # Each start is given a copy of its chain, without marks, on a line of its own; then the words themselves go.
+    chain = r" (?=[|]?([^~| ][^ ]*)" + r"(?: [|~]?([^ ]+))?" * (chain_words - 1) + ")"
+    copied = F.regexp_replace(marked, chain, "\n" + " ".join(f"${i}" for i in range(1, chain_words + 1)) + "\t")
+    chains = F.array_remove(F.split(F.substring(copied, F.lit(2), F.char_length(copied)), r"\t[^\n]*\n?"), "")
+    return docs.withColumn(name, F.sort_array(F.array_distinct(F.transform(chains, lambda s: F.hash(s)))))
 
 
 def as_text(found) -> F.Column:
@@ -46,12 +46,12 @@ def as_text(found) -> F.Column:
     return F.array_join(F.transform(found, lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
 
 
-def likeness(one, other, least: float = 0.05) -> F.Column:
+def likeness(one, other, least: float = 0.0) -> F.Column:
     """Jaccard similarity of two signature sets; what is under ``least`` may be given as 0.
 
-    The shorter set over the longer bounds the result from above. So sets whose
-    lengths fall in ranges too far apart are told apart without comparing their
-    members. Two empty sets are alike.
+    The shorter set over the longer bounds the result from above. So with a
+    threshold, sets whose lengths are too far apart are told apart without
+    comparing their members. Two empty sets are alike.
     """
     shorter, longer = F.least(F.size(one), F.size(other)), F.greatest(F.size(one), F.size(other))
     shared = F.size(F.array_intersect(one, other))
@@ -59,47 +59,13 @@ def likeness(one, other, least: float = 0.05) -> F.Column:
             .otherwise(shared / (shorter + longer - shared)).cast("double"))
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Add as struct ``next`` the given columns of the row with the next smaller ``doc_id``.
+def compare(texts: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """Fingerprint the text columns of each row and say how alike they are.
 
-    After the smallest comes the largest. The ids are cut into even blocks that
-    are sorted on their own; only the first row of each block is passed on to
-    the block before it. Rows without ``doc_id`` follow each other, and the
-    last of them has a null ``next``.
+    Adds ``<column>_signatures`` for ``text`` and each of ``others``, and
+    ``near_<other>``, the Jaccard similarity of its set to that of ``text``. A
+    null text counts as empty; repeated rows stay repeated.
     """
-    count, low, high = docs.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
-    if low is None:
-        low = high = 0
-    width = (high - low) // min(MAX_BLOCKS, max(1, count // BLOCK_ROWS)) + 1
-    rows = docs.select("doc_id", *columns, F.floor((F.col("doc_id") - low) / width).alias("block"))
-    tops = rows.where("doc_id is not null").groupBy("block").agg(F.max("doc_id").alias("doc_id"))
-    # A block's first row follows the last one of the next block above; the very first closes the round.
-    above = F.coalesce(F.lead("block").over(Window.orderBy("block")), F.lit(0))
-    heads = rows.drop("block").join(F.broadcast(tops.select("doc_id", above.alias("ends"))), "doc_id")
-    heads = heads.select("ends", F.struct(*columns).alias("head")).dropDuplicates(["ends"])
-    order = Window.partitionBy("block").orderBy(F.desc("doc_id"))
-    rows = rows.withColumn("next", F.lead(F.struct(*columns)).over(order))
-    last = (F.col("block") == F.col("ends")) & F.col("next").isNull()
-    return rows.join(heads, last, "left").select("doc_id", *columns, F.coalesce("next", "head").alias("next"))
-
-
-def compare_edited(docs: DataFrame) -> DataFrame:
-    """Fingerprint each text and a version whose last third comes from another document.
-
-    The last third (rounded down, in characters) is replaced by as many first
-    characters of the next document, or all of them if it is shorter. Returns
-    ``doc_id``, ``n_chars``, ``edited_sha256``, both fingerprints, and how like
-    the document's is to that of its edited text and of the next document. A
-    null text counts as empty.
-    """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = with_next(with_signatures(texts, "text", "own"), ["text", "own"]).withColumn("n_chars", F.length("text"))
-    third = F.floor(F.col("n_chars") / 3).cast("int")
-    kept = F.substring("text", F.lit(1), F.col("n_chars") - third)
-    edited = texts.select("doc_id", "n_chars", "own", F.col("next.own").alias("following"),
-                          F.concat(kept, F.substring(F.coalesce("next.text", F.lit("")), F.lit(1), third)).alias("edited"))
-    found = with_signatures(edited, "edited", "other")
-    return found.select("doc_id", F.col("n_chars").cast("long"), F.sha2("edited", 256).alias("edited_sha256"),
-                        as_text(F.col("own")).alias("fingerprint"), as_text(F.col("other")).alias("edited_fingerprint"),
-                        likeness(F.col("own"), F.col("other")).alias("near_edited"),
-                        F.coalesce(likeness(F.col("own"), F.col("following")), F.lit(0.0)).alias("near_next"))
+    for column in (text, *others):
+        texts = with_signatures(texts, column, f"{column}_signatures")
+    return texts.select("*", *[likeness(F.col(f"{text}_signatures"), F.col(f"{o}_signatures")).alias(f"near_{o}") for o in others])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
+import random
+import re
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from carledger.llm import neighbours, spotsigs
 from carledger.llm.html_text import render, render_pages
@@ -65,19 +67,30 @@ def test_broken_pages(spark):
     assert [r.text for r in render_pages(rows).collect()] == [None, ""]
 
 
-def test_edited_texts_take_from_the_next_document(spark):
-    texts = ["the cat sat on the mat and the dog ran off to a far away land", "", None, "la maison est là, les amis sont venus", "!!", "abcé"]
-    docs = {i * 7: t for i, t in enumerate(texts * 3)}
-    got = {r.doc_id: r for r in spotsigs.compare_edited(spark.createDataFrame(list(docs.items()), "doc_id long, text string")).collect()}
-    order = sorted(docs, reverse=True)
-    assert len(got) == len(docs)
-    for place, doc_id in enumerate(order):
-        text, after = docs[doc_id] or "", docs[order[(place + 1) % len(order)]] or ""
-        third = len(text) // 3
-        edited = text[:len(text) - third] + after[:third]
-        assert got[doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert 0 <= got[doc_id].near_edited <= 1 and 0 <= got[doc_id].near_next <= 1
-    assert len({got[i].fingerprint for i in docs if docs[i] == texts[0]}) == 1
+def plain_signatures(text: str | None) -> set[tuple]:
+    content, anchored, after = [], [], True
+    for word in re.findall(r"[^\W_]+", (text or "").lower()):
+        if word in spotsigs.COMMON_WORDS:
+            after = True
+        else:
+            content.append(word)
+            anchored.append(after)
+            after = False
+    return {tuple(content[i:i + 3]) for i in range(len(content)) if anchored[i] or not any(anchored[max(0, i - 2):i])}
+
+
+def test_likeness_equals_the_overlap_of_plain_signatures(spark):
+    """Made-up texts with many and few common words, marks, repeats and letters beyond ASCII."""
+    rng = random.Random(4)
+    words = ["the", "la", "Der", "cat", "sat", "été", "mat.", "dog,", "42", "far-away"]
+    texts = [" ".join(rng.choices(words, k=rng.randrange(60))) for _ in range(120)] + [None, "", "!!", "the la", "abcé"]
+    rows = [(i % 50, texts[i], texts[(i * 7 + 1) % len(texts)], "x") for i in range(len(texts))]
+    found = spotsigs.compare(spark.createDataFrame(rows, "doc_id long, text string, other string, near string"), "text", ["other"]).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        a, b = plain_signatures(r.text), plain_signatures(r.other)
+        assert (len(r.text_signatures), len(r.other_signatures)) == (len(a), len(b))
+        assert r.near_other == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
 
 
 def test_every_part_of_a_text_is_fingerprinted(spark):
@@ -89,10 +102,3 @@ def test_every_part_of_a_text_is_fingerprinted(spark):
     assert found[4] == set() and len(found[0]) == 58
     assert len(found[0] - found[1]) == 1 and found[2] != found[3] and len(found[2] & found[3]) > 50
     assert found[6] < found[5] and len(found[5]) == 4 and len(found[7]) == 1
-
-
-def test_blocks_hand_over_their_first_document(spark, monkeypatch):
-    monkeypatch.setattr(spotsigs, "BLOCK_ROWS", 3)
-    ids = [1, 2, 3, 50, 51, 900, 901, 902, 903, 904, 5000]
-    rows = spotsigs.with_next(spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string"), ["text"]).collect()
-    assert {r.doc_id: int(r.next.text) for r in rows} == dict(zip(ids[1:], ids)) | {1: 5000}
