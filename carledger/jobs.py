@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from carledger.functions import cleaning, payloads
 from carledger.functions.dates import utc_day, utc_midnight
 from carledger.plans import (catch_up, details, fair_price, headers, incremental, ingest, lifecycle, messages, monitoring, pages,
-                             snapshot, summary, versions)
+                             snapshot, stock, summary, versions)
 from carledger.session import new_work_dir
 from carledger.sources import export, landing, sync
 from carledger.sources.store import TableStore
@@ -538,3 +538,18 @@ def snapshot_catch_up(spark: SparkSession, source_dir: str) -> DataFrame:
     if marker is not None:
         catch_up.catch_up(store, marker)
     return catch_up.catch_up(store, RUN_DATE)
+
+
+def unsold_stock_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stock.unsold_stock_age(headers.daily_offers(landing.raw_header(spark, source_dir)), STALE_DAYS)
+
+
+def unsold_share_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stock.unsold_share_by_age(headers.daily_offers(landing.raw_header(spark, source_dir)))
+
+
+def rolling_distinct_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct adverts over the last 7 and 30 days, counted from stored daily digests."""
+    store = TableStore(spark, new_work_dir(spark, "listing-digests"))
+    store.upsert("listing_digests", stock.daily_digests(landing.raw_header(spark, source_dir)), ["load_date"], partition_col="load_date")
+    return stock.rolling_distinct_listings(store.read("listing_digests"))

@@ -37,7 +37,7 @@ def with_signatures(docs: DataFrame, text: str, name: str, common_words: list[st
     # Each start is given a copy of its chain, without marks, on a line of its own; then the words themselves go.
     chain = r" (?=[|]?([^~| ][^ ]*)" + r"(?: [|~]?([^ ]+))?" * (chain_words - 1) + ")"
     copied = F.regexp_replace(marked, chain, "\n" + " ".join(f"${i}" for i in range(1, chain_words + 1)) + "\t")
-    chains = F.array_remove(F.split(F.substring(copied, F.lit(2), F.char_length(copied)), r"\t[^\n]*\n?"), "")
+    chains = F.array_remove(F.split(F.substring(copied, 2, (1 << 31) - 1), r"\t[^\n]*\n?"), "")
     return docs.withColumn(name, F.sort_array(F.array_distinct(F.transform(chains, lambda s: F.hash(s)))))
 
 
