@@ -20,6 +20,8 @@ from carledger.llm.common import staged
 from carledger.session import ship_package
 
 BUCKETS = 1 << 14
+#: How much rates near 1 count beside the gap to the targets.
+NEARNESS = 1e-6
 
 
 @dataclass
@@ -115,48 +117,58 @@ def domain_posteriors(docs: DataFrame, classifier: Classifier) -> DataFrame:
         run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_tokens long, posterior array<double>")
 
 
-def fit_rates(posteriors: DataFrame, targets: list[float], tolerance: float = 1e-4, max_steps: int = 50) -> DataFrame:
+def fit_rates(posteriors: DataFrame, targets: list[float], tolerance: float = 1e-6, max_steps: int = 60) -> DataFrame:
     """Add each document's ``rate`` so that expected tokens by domain meet ``targets``.
 
     ``targets`` are weights in the order of the posteriors; they are scaled to
-    add up to all tokens. Starting from rate 1, each step moves every document
-    along the gradient of the squared gap between expected and target totals,
-    preconditioned by the domains' Gram matrix, and cuts negative rates to 0.
-    A document's step depends only on its posterior and on one number per
-    domain, so rates are recomputed on the fly from the steps so far and each
-    step is one aggregate. It ends when no domain is off by more than
-    ``tolerance`` of all tokens; targets that no rates can meet end after
-    ``max_steps`` with the closest totals found. A table without tokens keeps
-    rate 1.
+    add up to all tokens. The squared gap between expected and target totals is
+    made as small as rates of 0 or more allow; among equally good rates, those
+    nearest to 1 are taken. Targets that no rates can meet give the closest
+    totals. A table without tokens keeps rate 1.
+
+    The gradient of a document's rate depends only on its posterior and on one
+    number per domain. So all moves so far add up to one number per domain,
+    from which rates start at 1 and are projected back to 0 where they would
+    be negative. Each step is one aggregate over the documents, scaled by the
+    domains' Gram matrix of those in use and halved until it descends.
     """
     size = len(targets)
     share = [F.col("posterior")[k] for k in range(size)]
-    pairs = [F.sum(F.col("n_tokens") * share[i] * share[j]) for i in range(size) for j in range(size)]
-    total, *gram = posteriors.agg(F.sum("n_tokens"), *pairs).first()
+    total = posteriors.agg(F.sum("n_tokens")).first()[0]
     if not total or not sum(targets):
         return posteriors.withColumn("rate", F.lit(1.0))
-    inverse = np.linalg.pinv(np.array(gram).reshape(size, size) / total, rcond=1e-6)
     wanted = np.array(targets) / sum(targets)
-    steps: list[np.ndarray] = []
-    best, best_gap = [], np.inf
+
+    def measured(moves: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """What is to be made small, its slope and its curvature."""
+        rate, tokens = F.col("rate"), F.col("n_tokens")
+        found = posteriors.withColumn("rate", _rate(moves, share)).agg(
+            F.sum(tokens * rate * rate), *[F.sum(tokens * rate * s) for s in share],
+            *[F.sum(F.when(rate > 0, tokens * a * b).otherwise(0.0)) for a in share for b in share]).first()
+        found = np.array(found, float) / total
+        value = found[0] / 2 + wanted @ moves + NEARNESS * moves @ moves / 2
+        return value, wanted - found[1:size + 1] + NEARNESS * moves, found[size + 1:].reshape(size, size) + NEARNESS * np.eye(size)
+
+    moves = np.zeros(size)
+    value, slope, curve = measured(moves)
     for _ in range(max_steps):
-        rated = posteriors.withColumn("rate", _rate(steps, share))
-        totals = rated.agg(*[F.sum(F.col("n_tokens") * F.col("rate") * s) for s in share]).first()
-        gap = np.array(totals) / total - wanted
-        if np.abs(gap).max() < best_gap:
-            best, best_gap = list(steps), np.abs(gap).max()
-        if best_gap <= tolerance:
+        if np.abs(slope).max() <= tolerance:
+            break
+        step = np.linalg.solve(curve, slope)
+        while np.abs(step).max() > 1e-12 * (1 + np.abs(moves).max()):
+            after = measured(moves - step)
+            if after[0] <= value - 1e-4 * slope @ step:
+                break
+            step = step / 2
+        else:
             break
-        steps.append(inverse @ gap)
-    return posteriors.withColumn("rate", _rate(best, share))
+        moves = moves - step
+        value, slope, curve = after
+    return posteriors.withColumn("rate", _rate(moves, share))
 
 
-def _rate(steps: list[np.ndarray], share: list) -> F.Column:
-    if not steps:
-        return F.lit(1.0)
-    moves = F.array(*[F.array(*[F.lit(float(x)) for x in step]) for step in steps])
-    along = lambda step: sum((step[k] * s for k, s in enumerate(share)), F.lit(0.0))
-    return F.aggregate(moves, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - along(step)))
+def _rate(moves: np.ndarray, share: list) -> F.Column:
+    return F.greatest(F.lit(0.0), 1.0 - sum((float(m) * s for m, s in zip(moves, share)), F.lit(0.0)))
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:

@@ -83,14 +83,26 @@ def test_best_path_equals_full_search():
         assert value(label[a:b], a) == pytest.approx(max(value(p, a) for p in paths))
 
 
-def test_rates_meet_targets_that_can_be_met(spark):
+@pytest.mark.parametrize("low, high, target", [(0.0, 1.0, 0.7), (0.02, 0.98, 0.9), (0.3, 0.7, 0.69), (0.3, 0.7, 0.95), (0.1, 0.6, 0.05)])
+def test_rates_reach_the_closest_totals(spark, low, high, target):
+    """With two domains all reachable totals lie between the outermost posteriors, so the closest are known."""
     rng = random.Random(0)
-    rows = [(i, rng.randrange(50, 500), (lambda p: [p, 1 - p])(rng.random())) for i in range(500)]
-    rated = mixing.fit_rates(spark.createDataFrame(rows, "doc_id long, n_tokens long, posterior array<double>"), [0.7, 0.3]).collect()
-    total = sum(r.n_tokens for r in rated)
+    rows = [(i, rng.randrange(50, 500), (lambda p: [p, 1 - p])(rng.uniform(low, high))) for i in range(500)]
+    rated = mixing.fit_rates(spark.createDataFrame(rows, "doc_id long, n_tokens long, posterior array<double>"), [target, 1 - target]).collect()
+    total = sum(n for _, n, _ in rows)
+    got = np.array([sum(r.n_tokens * r.rate * r.posterior[k] for r in rated) / total for k in (0, 1)])
+    wanted, shares = np.array([target, 1 - target]), [p for _, _, (p, _) in rows]
+    edge = np.array([min(max(target, min(shares)), max(shares)), 0.0])
+    edge[1] = 1 - edge[0]
+    closest = edge * (wanted @ edge) / (edge @ edge)
     assert min(r.rate for r in rated) >= 0
-    assert sum(r.n_tokens * r.rate * r.posterior[0] for r in rated) / total == pytest.approx(0.7, abs=1e-3)
-    assert sum(r.n_tokens * r.rate * r.posterior[1] for r in rated) / total == pytest.approx(0.3, abs=1e-3)
+    assert got == pytest.approx(closest, abs=2e-3)
+
+
+def test_mixing_rates_of_stored_tables(spark, sf_small):
+    found = queries.mixing_rates(spark, sf_small)
+    sums = [F.sum(F.col("n_tokens") * F.col("rate") * F.col("posterior")[d]) / F.sum("n_tokens") for d in queries.DOMAIN_TARGETS]
+    assert list(found.agg(*sums).first()) == pytest.approx(list(queries.DOMAIN_TARGETS.values()), abs=1e-4)
 
 
 def test_mix_without_labels_uses_every_document_once(spark):
