@@ -57,15 +57,3 @@ def likeness(one, other, least: float = 0.0) -> F.Column:
     shared = F.size(F.array_intersect(one, other))
     return (F.when(longer == 0, 1.0).when(shorter < least * longer, 0.0)
             .otherwise(shared / (shorter + longer - shared)).cast("double"))
-
-
-def compare(texts: DataFrame, text: str, others: list[str]) -> DataFrame:
-    """Fingerprint the text columns of each row and say how alike they are.
-
-    Adds ``<column>_signatures`` for ``text`` and each of ``others``, and
-    ``near_<other>``, the Jaccard similarity of its set to that of ``text``. A
-    null text counts as empty; repeated rows stay repeated.
-    """
-    for column in (text, *others):
-        texts = with_signatures(texts, column, f"{column}_signatures")
-    return texts.select("*", *[likeness(F.col(f"{text}_signatures"), F.col(f"{o}_signatures")).alias(f"near_{o}") for o in others])

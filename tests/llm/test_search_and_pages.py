@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from carledger.llm import neighbours, spotsigs
 from carledger.llm.html_text import render, render_pages
@@ -85,7 +86,10 @@ def test_likeness_equals_the_overlap_of_plain_signatures(spark):
     words = ["the", "la", "Der", "cat", "sat", "été", "mat.", "dog,", "42", "far-away"]
     texts = [" ".join(rng.choices(words, k=rng.randrange(60))) for _ in range(120)] + [None, "", "!!", "the la", "abcé"]
     rows = [(i % 50, texts[i], texts[(i * 7 + 1) % len(texts)], "x") for i in range(len(texts))]
-    found = spotsigs.compare(spark.createDataFrame(rows, "doc_id long, text string, other string, near string"), "text", ["other"]).collect()
+    found = spark.createDataFrame(rows, "doc_id long, text string, other string, near string")
+    for column in ("text", "other"):
+        found = spotsigs.with_signatures(found, column, f"{column}_signatures")
+    found = found.withColumn("near_other", spotsigs.likeness(F.col("text_signatures"), F.col("other_signatures"))).collect()
     assert len(found) == len(rows)
     for r in found:
         a, b = plain_signatures(r.text), plain_signatures(r.other)
