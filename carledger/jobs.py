@@ -20,7 +20,7 @@ from carledger.plans import (catch_up, details, fair_price, headers, incremental
 from carledger.session import new_work_dir
 from carledger.sources import export, landing, sync
 from carledger.sources.store import TableStore
-from carledger.streaming import counts
+from carledger.streaming import counts, replay
 from carledger.streaming import ingest as stream_ingest_mod
 
 # Default parameters of the named jobs.
@@ -33,6 +33,7 @@ STALE_DAYS = 7
 LOOKBACK_DAYS = 7
 FALLBACK_START_DAY = dt.date(2016, 7, 1)
 PROMOTED_LISTING = 9000001
+REPLAY_FROM = dt.datetime(2026, 5, 3, tzinfo=dt.timezone.utc)
 
 
 def _daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -553,3 +554,11 @@ def rolling_distinct_listings(spark: SparkSession, source_dir: str) -> DataFrame
     store = TableStore(spark, new_work_dir(spark, "listing-digests"))
     store.upsert("listing_digests", stock.daily_digests(landing.raw_header(spark, source_dir)), ["load_date"], partition_col="load_date")
     return stock.rolling_distinct_listings(store.read("listing_digests"))
+
+
+def topic_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the message topic again from the moment the landing tables end."""
+    store = TableStore(spark, new_work_dir(spark, "topic-replay"))
+    stream = stream_ingest_mod.read_message_files(spark, landing.message_pattern(source_dir))
+    replay.start_replay(store, stream, landing.advert_messages(spark, source_dir), REPLAY_FROM, store.path("_checkpoint")).awaitTermination()
+    return replay.replayed(store)
