@@ -389,16 +389,15 @@ def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore(spark, new_work_dir(spark, "stream-counts"))
     stream = stream_ingest_mod.read_message_files(spark, landing.message_pattern(source_dir))
-    counts.start_view(counts.update_daily_counts, store, stream, store.path("_checkpoint"),
-                      available_now=True).awaitTermination()
+    for query in counts.start_daily_counts(store, stream, store.path("_checkpoint"), available_now=True):
+        query.awaitTermination()
     return counts.daily_counts(store)
 
 
 def stream_latest_price(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore(spark, new_work_dir(spark, "stream-latest-price"))
     stream = stream_ingest_mod.read_message_files(spark, landing.message_pattern(source_dir))
-    counts.start_view(counts.update_latest_price, store, stream, store.path("_checkpoint"),
-                      available_now=True).awaitTermination()
+    counts.start_latest_price(store, stream, store.path("_checkpoint"), available_now=True).awaitTermination()
     return counts.latest_price(store)
 
 

@@ -44,14 +44,19 @@ def field_text(element: Column, name: str) -> Column:
 
 
 def parsed_messages(messages: DataFrame) -> DataFrame:
-    """Records with their parse: ``doc`` VARIANT and ``problem`` for whole-message rejects.
+    """Each record once with its parse, see :func:`parse`."""
+    return parse(records(messages))
+
+
+def parse(messages: DataFrame) -> DataFrame:
+    """Messages with their parse: ``doc`` VARIANT and ``problem`` for whole-message rejects.
 
     Sets the session to accept repeated fields, of which the last counts: one
     such object must not cost the other adverts of its message. Numbers are
     put in quotes before the parse, so that ``1.50`` keeps its text.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    recs = records(messages).select("kafka_partition", "msg_offset", "received_at", "value")
+    recs = messages.select("kafka_partition", "msg_offset", "received_at", "value")
     valid = one_value(F.col("value")) & F.try_parse_json("value").isNotNull()
     doc = F.when(valid, F.try_parse_json(F.regexp_replace("value", BARE_NUMBER, '$1"$2"')))
     kind = F.schema_of_variant(doc)
@@ -107,7 +112,12 @@ def rejects(classified_rows: DataFrame, with_day: bool = False) -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Accepted elements as typed rows."""
-    return elements(parsed_messages(messages)).where(F.col("problem").isNull()).select(*DECODED_COLUMNS)
+    return decode_elements(records(messages))
+
+
+def decode_elements(messages: DataFrame) -> DataFrame:
+    """Accepted elements of every message as typed rows, those of repeated records repeated."""
+    return elements(parse(messages)).where(F.col("problem").isNull()).select(*DECODED_COLUMNS)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

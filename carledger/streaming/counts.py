@@ -1,17 +1,17 @@
 """Running views over the message stream: per-day counts and each advert's latest price.
 
-Both run as ``foreachBatch`` sinks over keyed tables in the store, which
-makes them exact under redelivery: a record or element already seen is
-dropped by key before it is counted. Per-day counts are recomputed for the
-days a micro-batch touched (their partitions only); the latest-price table
-is merged per advert, keeping the first sighting, the newest observation
-and the number of distinct observations.
+Which records, and which adverts of a day, were seen before is kept in Spark's
+state store. So a micro-batch brings only new ones, and its counts are added to
+totals without reading what earlier batches stored: its cost follows its own
+size, not the day's. A record delivered again, however late, changes nothing.
+
+The state holds one key per record and one per advert and day, and never
+expires, since copies may come at any time. The totals belong to the stream's
+checkpoint: start both anew together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,58 +21,76 @@ from carledger.functions.dates import utc_day
 from carledger.plans import messages as msg
 from carledger.sources.store import TableStore
 
-RECORDS = "stream_records"
-ELEMENTS = "stream_elements"
-DAILY_COUNTS = "stream_daily_counts"
-LIVE_OBS = "live_observations"
+RECORD_COUNTS = "stream_record_counts"
+LISTING_COUNTS = "stream_listing_counts"
 LIVE_PRICE = "live_price"
 LATEST_PRICE_SCHEMA = ("listing_id bigint, first_seen timestamp, last_seen timestamp, price int, sold boolean, "
                        "observations bigint")
 DAILY_COUNTS_SCHEMA = "load_date date, messages bigint, headers bigint, listings bigint, rejected bigint"
-OBS_KEY = ["kafka_partition", "msg_offset", "pos"]
-
-
-def update_daily_counts(store: TableStore, batch: DataFrame, batch_id: str = "") -> None:
-    """Fold one micro-batch into the per-day counts."""
-    rows = store.stage("stream_classified", msg.classified(batch).withColumn("day", utc_day("received_at")))
-    recs = msg.records(batch).select("kafka_partition", "msg_offset", utc_day("received_at").alias("day"))
-    days = store.upsert(RECORDS, recs, ["kafka_partition", "msg_offset"], partition_col="day")
-    if not days:
-        return
-    store.upsert(ELEMENTS, rows.select("kafka_partition", "msg_offset", "pos", "listing_id", "problem", "day"),
-                 OBS_KEY, partition_col="day")
-    records = store.spark.read.parquet(store.path(RECORDS)).where(F.col("day").isin(*days))
-    elements = store.spark.read.parquet(store.path(ELEMENTS)).where(F.col("day").isin(*days))
-    per_day_records = records.groupBy("day").agg(F.count(F.lit(1)).alias("messages"))
-    per_day_elements = elements.groupBy("day").agg(
-        F.count(F.when(F.col("problem").isNull(), 1)).alias("headers"),
-        F.count_distinct(F.when(F.col("problem").isNull(), F.col("listing_id"))).alias("listings"),
-        F.count(F.when(F.col("problem").isNotNull(), 1)).alias("rejected"))
-    counts = (per_day_records.join(per_day_elements, "day", "left")
-              .select(F.col("day").alias("load_date"), "messages",
-                      *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("headers", "listings", "rejected")]))
-    store.upsert(DAILY_COUNTS, counts, ["load_date"], partition_col="load_date")
-
-
-def update_latest_price(store: TableStore, batch: DataFrame, batch_id: str = "", buckets: int = 64) -> None:
-    """Merge one micro-batch into the per-advert latest-price table.
-
-    The prices are written before the batch's elements count as seen, and each
-    row keeps the id of the batch that changed it last. So a batch repeated
-    after a failure between or within the two writes changes what is missing
-    and nothing twice.
+
+
+def _add(store: TableStore, table: str, counts: DataFrame, batch_id: str) -> None:
+    """Add a batch's counts per ``load_date`` to the totals in ``table``, one row per day.
+
+    The totals are published whole with the id of the batch they include last,
+    so a batch repeated after a failure is not added twice.
+    """
+    counts = counts.withColumn("batch_id", F.lit(batch_id))
+    if store.exists(table):
+        totals = store.read(table)
+        if totals.where(F.col("batch_id") == batch_id).limit(1).count():
+            return
+        counts = totals.unionByName(counts)
+    sums = [F.sum(c).alias(c) for c in counts.columns if c not in ("load_date", "batch_id")]
+    store.overwrite(table, counts.groupBy("load_date").agg(*sums).withColumn("batch_id", F.lit(batch_id)))
+
+
+def add_records(store: TableStore, records: DataFrame, batch_id: str) -> None:
+    """Count new records, their headers and their rejects by day of receipt."""
+    rows = msg.classified(records).select(
+        utc_day("received_at").alias("load_date"), F.lit(0).alias("messages"),
+        F.col("problem").isNull().cast("int").alias("headers"), F.col("problem").isNotNull().cast("int").alias("rejected"))
+    whole = records.select(utc_day("received_at").alias("load_date"), F.lit(1).alias("messages"),
+                           F.lit(0).alias("headers"), F.lit(0).alias("rejected"))
+    _add(store, RECORD_COUNTS, rows.unionByName(whole).groupBy("load_date").agg(
+        *[F.sum(c).alias(c) for c in ("messages", "headers", "rejected")]), batch_id)
+
+
+def add_listings(store: TableStore, listings: DataFrame, batch_id: str) -> None:
+    """Count adverts that are new on their day."""
+    _add(store, LISTING_COUNTS, listings.groupBy("load_date").agg(F.count("*").alias("listings")), batch_id)
+
+
+def start_daily_counts(store: TableStore, messages: DataFrame, checkpoint: str, available_now: bool = False,
+                       processing_time: str = "5 seconds") -> list[StreamingQuery]:
+    """Keep counts per day of receipt; one query counts records, the other distinct adverts."""
+    listings = (msg.decode_elements(messages).select("listing_id", utc_day("received_at").alias("load_date"))
+                .dropDuplicates(["listing_id", "load_date"]))
+    return [_start(add, store, rows, f"{checkpoint}/{name}", available_now, processing_time)
+            for name, add, rows in (("records", add_records, msg.records(messages)), ("listings", add_listings, listings))]
+
+
+def daily_counts(store: TableStore) -> DataFrame:
+    """Counts per day of receipt; empty before the first message."""
+    if not store.exists(RECORD_COUNTS):
+        return store.spark.createDataFrame([], DAILY_COUNTS_SCHEMA)
+    counts = store.read(RECORD_COUNTS).drop("batch_id")
+    if store.exists(LISTING_COUNTS):
+        counts = counts.join(store.read(LISTING_COUNTS).drop("batch_id"), "load_date", "left")
+    else:
+        counts = counts.withColumn("listings", F.lit(None).cast("bigint"))
+    return counts.select("load_date", "messages", "headers", F.coalesce("listings", F.lit(0).cast("bigint")).alias("listings"), "rejected")
+
+
+def update_latest_price(store: TableStore, records: DataFrame, batch_id: str, buckets: int = 64) -> None:
+    """Merge new records into the per-advert latest-price table.
+
+    Each row keeps the id of the batch that changed it last. So a batch
+    repeated after a failure within the write changes what is missing and
+    nothing twice.
     """
-    decoded = store.stage("live_decoded", msg.decode_messages(batch).withColumn("day", utc_day("received_at")))
-    days = sorted(r[0] for r in decoded.select("day").distinct().collect())
-    if not days:
-        return
-    fresh = decoded
-    if store.exists(LIVE_OBS):
-        seen = store.spark.read.parquet(store.path(LIVE_OBS)).where(F.col("day").isin(*days))
-        fresh = decoded.join(seen.select(*OBS_KEY), OBS_KEY, "left_anti")
-    fresh = store.stage("live_fresh", fresh)
     order = F.struct("received_at", "kafka_partition", "msg_offset", "pos")
-    new = (fresh.groupBy("listing_id").agg(
+    new = store.stage("live_new", msg.decode_messages(records).groupBy("listing_id").agg(
         F.min("received_at").alias("first_seen"),
         F.max_by(F.struct(order.alias("o"), F.col("price").alias("raw_price")), order).alias("last"),
         F.count(F.lit(1)).alias("observations"))
@@ -82,8 +100,7 @@ def update_latest_price(store: TableStore, batch: DataFrame, batch_id: str = "",
         touched = sorted(r[0] for r in new.select("bucket").distinct().collect())
         old = (store.spark.read.parquet(store.path(LIVE_PRICE)).where(F.col("bucket").isin(*touched))
                .join(new.select("listing_id"), "listing_id", "left_semi"))
-        new = new.join(old.where((F.col("batch_id") == batch_id) & (F.col("batch_id") != "")).select("listing_id"),
-                       "listing_id", "left_anti")
+        new = new.join(old.where(F.col("batch_id") == batch_id).select("listing_id"), "listing_id", "left_anti")
         both = old.unionByName(new)
         new = both.groupBy("listing_id", "bucket").agg(
             F.min("first_seen").alias("first_seen"),
@@ -91,7 +108,12 @@ def update_latest_price(store: TableStore, batch: DataFrame, batch_id: str = "",
             F.sum("observations").alias("observations"),
             F.max_by("batch_id", F.col("batch_id") == batch_id).alias("batch_id"))
     store.upsert(LIVE_PRICE, new, ["listing_id"], partition_col="bucket")
-    store.upsert(LIVE_OBS, decoded.select(*OBS_KEY, "listing_id", "day"), OBS_KEY, partition_col="day")
+
+
+def start_latest_price(store: TableStore, messages: DataFrame, checkpoint: str, available_now: bool = False,
+                       processing_time: str = "5 seconds") -> StreamingQuery:
+    """Keep every advert's latest price, see :func:`latest_price`."""
+    return _start(update_latest_price, store, msg.records(messages), checkpoint, available_now, processing_time)
 
 
 def latest_price(store: TableStore) -> DataFrame:
@@ -105,24 +127,12 @@ def latest_price(store: TableStore) -> DataFrame:
                        F.col("observations").cast("bigint").alias("observations"))
 
 
-def daily_counts(store: TableStore) -> DataFrame:
-    """Counts per day of receipt; empty before the first message."""
-    if not store.exists(DAILY_COUNTS):
-        return store.spark.createDataFrame([], DAILY_COUNTS_SCHEMA)
-    return store.spark.read.parquet(store.path(DAILY_COUNTS)).select(
-        "load_date", "messages", "headers", "listings", "rejected")
-
-
-def _writer(update: Callable[[TableStore, DataFrame, str], None], store: TableStore, stream_id: str):
+def _start(update, store: TableStore, rows: DataFrame, checkpoint: str, available_now: bool, processing_time: str) -> StreamingQuery:
     def write(batch: DataFrame, epoch_id: int) -> None:
+        # Reading a batch updates the state, so it is read whole and only once.
+        batch = store.stage("stream_new", batch)
         if not batch.isEmpty():
-            update(store, batch, f"{stream_id}#{epoch_id}")
-    return write
-
+            update(store, batch, f"{checkpoint}#{epoch_id}")
 
-def start_view(update: Callable[[TableStore, DataFrame, str], None], store: TableStore, messages: DataFrame,
-               checkpoint: str, available_now: bool = False,
-               processing_time: str = "5 seconds") -> StreamingQuery:
-    writer = messages.writeStream.foreachBatch(_writer(update, store, checkpoint)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    writer = rows.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)).start()

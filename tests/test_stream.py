@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from carledger import jobs
 from carledger.plans import ingest
+from carledger.session import new_work_dir
 from carledger.sources import landing
+from carledger.sources.store import TableStore
 from carledger.streaming import counts
 from carledger.streaming import ingest as stream
 
@@ -52,6 +54,26 @@ def test_running_counts_equal_batch_counts(spark, sf_tiny):
     assert sum(v[3] for v in out.values()) == msg.rejected_messages(m).count()
 
 
+def test_running_views_across_restarts_and_late_copies(spark, sf_tiny):
+    """Views stopped after each portion, with earlier records delivered again, equal those of one run."""
+    msgs = landing.advert_messages(spark, sf_tiny)
+    store = TableStore(spark, new_work_dir(spark, "running-views"))
+    inbox = store.path("_inbox")
+    for i in range(3):
+        part = msgs.where(F.pmod("msg_offset", F.lit(3)).isin(i, 0))
+        part.coalesce(1).write.parquet(os.path.join(inbox, f"portion_{i}"))
+        source = stream.read_message_files(spark, inbox + "/*")
+        for query in [*counts.start_daily_counts(store, source, store.path("_counts"), available_now=True),
+                      counts.start_latest_price(store, source, store.path("_prices"), available_now=True)]:
+            query.awaitTermination()
+    assert _rows(counts.daily_counts(store)) == _rows(jobs.stream_daily_counts(spark, sf_tiny))
+    assert _rows(counts.latest_price(store)) == _rows(jobs.stream_latest_price(spark, sf_tiny))
+    # A batch repeated after its totals were published adds nothing.
+    last = store.read(counts.RECORD_COUNTS).first()["batch_id"]
+    counts.add_records(store, msgs, last)
+    assert _rows(counts.daily_counts(store)) == _rows(jobs.stream_daily_counts(spark, sf_tiny))
+
+
 def test_ingest_records_run_metrics(spark, sf_tiny):
     store = jobs._fresh_store(spark, sf_tiny, "test-runs")
     ingest.ingest_batch(store, landing.advert_messages(spark, sf_tiny), landing.fetched_pages(spark, sf_tiny),

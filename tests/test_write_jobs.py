@@ -26,21 +26,22 @@ def test_stream_reads_a_message_table_of_several_files(spark, sf_tiny):
         assert rows(job(spark, folder)) == rows(job(spark, sf_tiny))
 
 
-def test_live_prices_survive_a_failure_between_their_writes(spark, sf_tiny, monkeypatch):
+def test_live_prices_survive_a_failure_within_their_write(spark, sf_tiny, monkeypatch):
     batch = landing.advert_messages(spark, sf_tiny)
     want = TableStore(spark, new_work_dir(spark, "live-whole"))
     counts.update_latest_price(want, batch, "a#0")
     store = TableStore(spark, new_work_dir(spark, "live-broken"))
-    write = TableStore.upsert
-    for broken in (counts.LIVE_PRICE, counts.LIVE_OBS):
-        def failing(self, name, *args, **options):
-            if name == broken:
-                raise OSError("lost")
-            return write(self, name, *args, **options)
-        monkeypatch.setattr(TableStore, "upsert", failing)
+
+    def failing(self, name, *args, **options):
+        raise OSError("lost")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(TableStore, "upsert", failing)
         with pytest.raises(OSError):
             counts.update_latest_price(store, batch, "a#0")
-    monkeypatch.setattr(TableStore, "upsert", write)
+    # Half of the buckets were written before the failure.
+    half = spark.read.parquet(want.path(counts.LIVE_PRICE)).where("bucket < 32")
+    half.write.partitionBy("bucket").parquet(store.path(counts.LIVE_PRICE))
     for _ in range(2):
         counts.update_latest_price(store, batch, "a#0")
         assert rows(counts.latest_price(store)) == rows(counts.latest_price(want))
