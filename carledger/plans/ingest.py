@@ -6,14 +6,14 @@ tables. Each call
 
 1. decodes the messages, quarantining rejects with a reason;
 2. reduces the accepted observations to the winner per advert and day (the
-   greatest received_at, partition, offset, position) and merges it into a
-   keyed table of winners with the same ordering. Taking a maximum is
-   associative and idempotent, so the winners do not depend on how records
-   were split into batches, and a replayed record changes nothing; the
-   table holds one row per advert and day, however often an advert is sent;
-3. upserts, in order, the header rows of the touched winners, the detail
-   rows built from that day's fetched pages (a tombstone when none), and the
-   log rows; and
+   greatest received_at, partition, offset, position) and upserts its header
+   row, which keeps that order in a column of its own. A stored row gives way
+   to a greater observation only. Taking a maximum is associative and
+   idempotent, so it doesn't matter how records were split into batches, and a
+   record delivered again, however late, changes nothing. No other table or
+   state is needed to know what won before;
+3. upserts, for the header rows that now stand, the detail rows built from
+   that day's fetched pages (a tombstone when none), and the log rows; and
 4. moves the raw-table markers after those writes.
 """
 
@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carledger.functions import cleaning
+from carledger.functions.dates import utc_day
 from carledger.operators.latest import newest_first
 from carledger.plans import messages as msg
 from carledger.plans.pages import details_from_pages
-from carledger.sources.store import KEY_BUCKET, TableStore
+from carledger.sources.store import SEEN, TableStore
 
-WINNERS = "observation_winners"
 RUNS = "ingest_runs"
 QUARANTINE = "rejected_messages"
 HEADER_KEY = ["finnkode", "load_date"]
@@ -46,20 +46,23 @@ def stored_details(details: DataFrame) -> DataFrame:
         "information", "deleted", "url")
 
 
-def _merge_winners(store: TableStore, decoded: DataFrame) -> DataFrame:
-    """Merge the batch's winners into the winners table; the merged winners of the touched pairs."""
-    batch = msg.winning_observations(decoded)
-    order = [F.col(c).desc() for c in msg.OBSERVATION_ORDER]
-    store.upsert(WINNERS, batch, ["listing_id", "day"], order, partition_col="day")
-    days = sorted(r[0] for r in batch.select("day").distinct().collect())
-    stored = store.spark.read.parquet(store.path(WINNERS)).where(F.col("day").isin(*days)).drop(KEY_BUCKET)
-    return stored.join(batch.select("listing_id", "day"), ["listing_id", "day"], "left_semi")
+def _header_rows(winners: DataFrame, url_prefix: str) -> DataFrame:
+    """Header rows with the order of the observations they come from."""
+    return msg.header_rows(winners, url_prefix, F.struct(*msg.OBSERVATION_ORDER).alias(SEEN))
+
+
+def _merge_headers(store: TableStore, decoded: DataFrame, url_prefix: str) -> DataFrame:
+    """Merge the batch's winners into the header table; the rows that now stand for their adverts and days."""
+    batch = store.stage("winners", msg.winning_observations(decoded))
+    days = store.upsert("raw_header", _header_rows(batch, url_prefix), HEADER_KEY, [F.col(SEEN).desc_nulls_last()])
+    stored = store.stored("raw_header").where(F.col("day").isin(*days))
+    touched = batch.select(F.col("listing_id").alias("finnkode"), "day")
+    return stored.join(touched, ["finnkode", "day"], "left_semi").select(*msg.HEADER_COLUMNS)
 
 
 def ingest_batch(store: TableStore, messages: DataFrame, fetched_pages: DataFrame,
-                 url_prefix: str = cleaning.DEFAULT_URL_PREFIX, header_merge: str = "replace",
-                 run_id: str | None = None) -> DataFrame:
-    """Ingest one batch of messages; returns the header rows written (staged).
+                 url_prefix: str = cleaning.DEFAULT_URL_PREFIX, run_id: str | None = None) -> DataFrame:
+    """Ingest one batch of messages; returns the header rows of its adverts and days (staged).
 
     Run metrics (elements, accepted, rejected) are observed while the batch is
     staged, at no extra pass, and appended to the ``ingest_runs`` table.
@@ -77,14 +80,11 @@ def ingest_batch(store: TableStore, messages: DataFrame, fetched_pages: DataFram
     decoded = msg.accepted(rows)
     if decoded.isEmpty():
         return store.stage("headers", msg.header_rows(msg.winning_observations(decoded), url_prefix))
-    winners = store.stage("winners", _merge_winners(store, decoded))
-    headers = store.stage("headers", msg.header_rows(winners, url_prefix))
-    order = [] if header_merge == "replace" else newest_first(["load_time"])
-    store.upsert("raw_header", headers, HEADER_KEY, order)
+    headers = store.stage("headers", _merge_headers(store, decoded, url_prefix))
     details = store.stage("details", stored_details(details_from_pages(headers, fetched_pages)))
     store.upsert("raw_detail", details, HEADER_KEY)
-    store.upsert("ingest_log", msg.log_rows(winners), HEADER_KEY)
-    last = winners.agg(F.max("day")).first()[0]
+    store.upsert("ingest_log", headers.select(*HEADER_KEY, "load_time"), HEADER_KEY)
+    last = headers.agg(F.max(utc_day("load_date"))).first()[0]
     _advance_markers(store, ("raw_header", "raw_detail", "ingest_log"), last)
     return headers
 
@@ -111,16 +111,13 @@ def _advance_markers(store: TableStore, names, day: dt.date | None) -> None:
 def header_upsert(store: TableStore, messages: DataFrame, url_prefix: str = cleaning.DEFAULT_URL_PREFIX) -> DataFrame:
     """Merge the messages' header rows into the stored header table, newest write winning."""
     decoded = msg.decode_messages(messages)
-    headers = store.stage("headers", msg.header_rows(msg.winning_observations(decoded), url_prefix))
+    headers = store.stage("headers", _header_rows(msg.winning_observations(decoded), url_prefix))
     store.upsert("raw_header", headers, HEADER_KEY, newest_first(["load_time"]))
     return store.read("raw_header")
 
 
 def stream_written_headers(store: TableStore) -> DataFrame:
-    """The header rows the ingest wrote: stored headers of every (advert, day) it has a winner for."""
-    if not store.exists(WINNERS):
-        return store.read("raw_header").limit(0)
-    pairs = (store.spark.read.parquet(store.path(WINNERS))
-             .select(F.col("listing_id").alias("finnkode"), F.col("day")))
-    headers = store.spark.read.parquet(store.path("raw_header"))
-    return headers.join(pairs, ["finnkode", "day"], "left_semi").drop("day", KEY_BUCKET)
+    """The stored header rows that come from messages."""
+    headers = store.stored("raw_header")
+    written = headers.where(F.col(SEEN).isNotNull()) if SEEN in headers.columns else headers.limit(0)
+    return written.select(*msg.HEADER_COLUMNS)

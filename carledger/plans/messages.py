@@ -28,6 +28,7 @@ OBSERVATION_ORDER = ("received_at", "kafka_partition", "msg_offset", "pos")
 BARE_NUMBER = (r'(?s)\G([^"\d-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"\d-]*+)*+)'
                r'(-?\d[\d.eE+-]*+)')
 
+HEADER_COLUMNS = ["finnkode", "load_date", "load_time", "title", "location", "year", "km", "price", "url"]
 DECODED_COLUMNS = ["kafka_partition", "msg_offset", "pos", "received_at", "listing_id",
                    "location", "title", "year", "km", "price"]
 
@@ -131,14 +132,14 @@ def winning_observations(decoded: DataFrame) -> DataFrame:
     return latest_per_key(with_day, ["listing_id", "day"], [F.col(c).desc() for c in OBSERVATION_ORDER])
 
 
-def header_rows(winners: DataFrame, url_prefix: str = cleaning.DEFAULT_URL_PREFIX) -> DataFrame:
-    """Raw header rows as the ingest writes them."""
+def header_rows(winners: DataFrame, url_prefix: str = cleaning.DEFAULT_URL_PREFIX, *more: Column) -> DataFrame:
+    """Raw header rows as the ingest writes them, and ``more`` columns of the winners."""
     return winners.select(
         F.col("listing_id").alias("finnkode"),
         utc_midnight("day").alias("load_date"),
         F.col("received_at").alias("load_time"),
         "title", "location", "year", "km", "price",
-        cleaning.listing_url("listing_id", url_prefix).alias("url"),
+        cleaning.listing_url("listing_id", url_prefix).alias("url"), *more,
     )
 
 

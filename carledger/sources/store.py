@@ -37,6 +37,9 @@ MARKER_TABLE = "load_marker"
 DERIVED_PARTITION = "day"
 KEY_BUCKET = "key_bucket"
 REMOVED = "_removed"
+# In the header table: which observation of the message topic a row comes from, NULL for other rows.
+SEEN = "_seen"
+SEEN_TYPE = "struct<received_at: timestamp, kafka_partition: int, msg_offset: bigint, pos: int>"
 
 
 class TableStore:
@@ -86,13 +89,13 @@ class TableStore:
         return not versions or current(self.spark, self.path(name)) is not None
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows, without the derived ``day`` partition column of landing tables."""
+        """The table's rows, without the columns that only the store uses."""
         if name in self._attached and not self._written(name):
             return self._attached[name]
-        df = self._stored(name)
-        return df.drop(*[c for c in (DERIVED_PARTITION, KEY_BUCKET) if c in df.columns])
+        df = self.stored(name)
+        return df.drop(DERIVED_PARTITION, KEY_BUCKET, SEEN)
 
-    def _stored(self, name: str) -> DataFrame:
+    def stored(self, name: str) -> DataFrame:
         """All columns of a written table; partitioned tables without rows have no files to tell them."""
         if name not in self._schemas:
             return self.spark.read.parquet(current(self.spark, self.path(name)) or self.path(name))
@@ -102,7 +105,7 @@ class TableStore:
 
     def _read_partitions(self, name: str, partition_col: str, parts: Sequence[tuple],
                          keep_partition: bool) -> DataFrame:
-        df = self._stored(name)
+        df = self.stored(name)
         if KEY_BUCKET in df.columns:
             cond = None
             for value, bucket in parts:
@@ -158,7 +161,8 @@ class TableStore:
         if self._written(name):
             old = self._read_partitions(name, partition_col, parts, partition_col in new_rows.columns)
             old = old.withColumn("_new", F.lit(0))
-            merged = old.unionByName(fresh, allowMissingColumns=REMOVED in new_rows.columns)
+            optional = {REMOVED, SEEN} & {*old.columns, *fresh.columns}
+            merged = old.unionByName(fresh, allowMissingColumns=bool(optional))
         kept = _one_per_key(merged, key, [*order, F.col("_new").desc()]).drop("_new")
         if REMOVED in new_rows.columns:
             kept = kept.where(~F.coalesce(REMOVED, F.lit(False))).drop(REMOVED)
