@@ -24,7 +24,8 @@ ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 #: A last slash that belongs to an unquoted value and doesn't close a drawn element.
 UNCLOSED = re.compile(r"""=\s*[^\s"']*/\Z""")
-CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+REMOVED = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -137,7 +138,11 @@ class Page:
 
     def __init__(self):
         self.open: list[str] = []
+        #: Where each tag is open, so that a deep path is never walked.
+        self.places: dict[str, list[int]] = {}
         self.hidden_from: int | None = None
+        #: Elements that set the visibility of their texts, by place, and whether they show them.
+        self.veils: list[tuple[int, bool]] = []
         self.lists: list[int | None] = []
         self.tables: list[Table] = []
         self.outer = self.out = Writer()
@@ -145,10 +150,14 @@ class Page:
 
     def drawn(self) -> str:
         """The innermost of a drawing, a text in it and a page part in it; empty outside drawings."""
-        return next((t for t in reversed(self.open) if t in ("svg", "text", "foreignobject")), "") if self.drawings else ""
+        return max(("svg", "text", "foreignobject"), key=lambda t: self.innermost({t})) if self.drawings else ""
+
+    def innermost(self, tags: set[str]) -> int:
+        """Place of the innermost open element of ``tags``, or -1."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=-1)
 
     def text(self, data: str) -> None:
-        if self.hidden_from is not None or not data or self.drawn() == "svg":
+        if self.hidden_from is not None or not data or self.veils and not self.veils[-1][1] or self.drawn() == "svg":
             return
         data = unescape(data) if "&" in data else data
         if self.literal:
@@ -165,13 +174,17 @@ class Page:
         if tag in IMPLIED:
             self.close(*IMPLIED[tag])
         attributes = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(source)} if source.strip(" /") else {}
+        style = attributes.get("style", "")
         seen = self.hidden_from is None
-        if seen and (tag in UNSEEN or drawn and tag in UNDRAWN or "hidden" in attributes or CONCEALED.search(attributes.get("style", ""))
+        if seen and (tag in UNSEEN or drawn and tag in UNDRAWN or "hidden" in attributes or REMOVED.search(style)
                      or tag == "dialog" and "open" not in attributes):
             seen = False
             if tag not in VOID:
                 self.hidden_from = len(self.open)
         if tag not in VOID:
+            if seen and (shown := VISIBILITY.search(style)):
+                self.veils.append((len(self.open), shown[1].lower() == "visible"))
+            self.places.setdefault(tag, []).append(len(self.open))
             self.open.append(tag)
         if not seen:
             return
@@ -204,15 +217,17 @@ class Page:
 
     def close(self, tags: set[str], barriers: set[str]) -> None:
         """Close the innermost open element of ``tags``, with all inside it, unless a barrier comes first."""
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at] in tags:
-                while len(self.open) > at:
-                    self.leave(self.open.pop())
-                return
-            if self.open[at] in barriers:
-                return
-
-    def leave(self, tag: str) -> None:
+        at = self.innermost(tags)
+        if at >= 0 and at >= self.innermost(barriers):
+            while len(self.open) > at:
+                self.leave()
+
+    def leave(self) -> None:
+        """Close the innermost open element."""
+        tag = self.open.pop()
+        self.places[tag].pop()
+        if self.veils and self.veils[-1][0] == len(self.open):
+            self.veils.pop()
         if self.hidden_from is not None:
             if len(self.open) == self.hidden_from:
                 self.hidden_from = None
@@ -260,7 +275,7 @@ def render(html: str) -> str:
             at = stop
     page.text(html[at:])
     while page.open:
-        page.leave(page.open.pop())
+        page.leave()
     return page.outer.finish()
 
 

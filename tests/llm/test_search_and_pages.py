@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -60,6 +61,22 @@ def test_drawings_show_their_texts_only():
     assert render("<p hidden><svg/><svg><text>no</text></svg></p><svg class=a/>no</svg>yes") == "yes"
 
 
+def test_hidden_parents_with_visible_children():
+    assert render('<div style="visibility: hidden">no<p style="visibility:visible">yes <i style="visibility:hidden">no</i>too</p>no</div>end') == (
+        "yes too\n\nend")
+    assert render('<div style="display:none"><p style="visibility: visible">no</div>end') == "end"
+
+
+@pytest.mark.parametrize("deep", ["<div>", "<p><button><div>", "<svg><g>", "<ul><li>", "<table><tr><td>"])
+def test_time_follows_the_length_of_deep_pages(deep):
+    times = []
+    for n in (3_000, 24_000):
+        start = time.process_time()
+        assert render(deep * n + "<svg><text>x" + "</i>" * n)[-1:] == "x"
+        times.append(time.process_time() - start)
+    assert times[1] < 24 * times[0] + 1
+
+
 def test_broken_pages(spark):
     assert render("a < b <b") == "a < b <b"
     assert render("</p></table><td>x</td><li>y") == "x\n- y"
