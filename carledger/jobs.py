@@ -428,13 +428,7 @@ def batch_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def summary_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = _reading_store(spark, source_dir, "summary-refresh")
-    marker = store.marker_day(incremental.SUMMARY_TABLE)
-    if marker is not None:
-        snap = store.read("ingest_log")
-        store.overwrite(incremental.SUMMARY_TABLE, summary.summary_as_of(
-            snap, store.read("raw_header"), store.read("raw_detail"), marker))
-    return incremental.summary_refresh(store, RUN_DATE)
+    return incremental.summary_refresh(_reading_store(spark, source_dir, "summary-refresh"), RUN_DATE)
 
 
 def export_summary_json(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from carledger import jobs
-from carledger.plans import catch_up, snapshot
+from carledger.plans import catch_up, snapshot, summary, summary_months
 from carledger.session import new_work_dir
 from carledger.sources import landing
-from carledger.sources.store import TableStore
+from carledger.sources.store import REMOVED, TableStore
 
 TIMES = "finnkode bigint, load_date timestamp, load_time timestamp"
 
@@ -101,3 +101,43 @@ def test_recent_rows_and_the_base_are_enough(spark, late_rows):
         store.attach(name, rows.where("load_date > '2026-03-13'"))
     catch_up.catch_up(store, dt.date(2026, 4, 2), late_days=7)
     assert _values(store.read("listing_daily")) == _rebuilt(in_time, dt.date(2026, 4, 2))
+
+
+def _summaries(df) -> dict:
+    return {r.listing_id: r for r in df.drop("last_updated").collect()}
+
+
+def test_summary_merged_from_months_equals_a_full_one(spark, late_rows):
+    """Rows land late, change past months and take snapshot days away; the summary follows each time."""
+    store = _store(spark, late_rows)
+    for day in (dt.date(2026, 3, 6), dt.date(2026, 3, 25), dt.date(2026, 4, 2), dt.date(2026, 4, 20)):
+        changes = catch_up.catch_up(store, day, late_days=4)
+        fresh = summary_months.refresh_summary(store, changes, day)
+        stored = _summaries(store.read("listing_summary"))
+        assert stored == _summaries(summary.listing_summary(store.read("listing_daily"), day))
+        assert _summaries(fresh).items() <= stored.items()
+    assert store.marker_day("listing_summary") == day
+
+
+SNAPSHOT = ("listing_id bigint, load_date date, title string, location string, year int, km int, price int, sold boolean, "
+            "properties map<string,string>, equipment array<string>, information string, url string")
+
+
+def test_only_changed_months_are_read(spark):
+    def row(advert, month, day, price):
+        return advert, dt.date(2026, month, day), f"car {month}-{day}", None, 2010, 5, price, price is None, {"a": "b"}, ["x"], None, "u"
+
+    def put(removed, *rows):
+        stored = spark.createDataFrame(rows, SNAPSHOT).withColumn(REMOVED, F.lit(removed))
+        store.upsert("listing_daily", stored, ["listing_id", "load_date"], partition_col="load_date")
+
+    store = TableStore(spark, new_work_dir(spark, "months-test"))
+    put(False, row(1, 1, 5, 900), row(1, 2, 3, 800), row(2, 1, 9, 50), row(3, 2, 1, 70))
+    summary_months.refresh_summary(store, store.read("listing_daily"), "2026-02-03")
+    # January is taken from the snapshot, but the summary still knows it; advert 3 loses its only day.
+    put(True, row(1, 1, 5, 900), row(2, 1, 9, 50), row(3, 2, 1, 70))
+    put(False, row(1, 2, 8, None))
+    changed = spark.createDataFrame([(1, dt.date(2026, 2, 8)), (3, dt.date(2026, 2, 1))], "listing_id bigint, load_date date")
+    fresh = summary_months.refresh_summary(store, changed, "2026-02-08").collect()
+    assert [(r.listing_id, r.price_first, r.price_last, r.lead_time_sold, r.title) for r in fresh] == [(1, 900, 800, 34, "car 2-8")]
+    assert {r.listing_id: r.last_updated.day for r in store.read("listing_summary").collect()} == {1: 8, 2: 3}
