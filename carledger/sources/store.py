@@ -193,7 +193,8 @@ class TableStore:
         if partition_cols:
             writer = writer.partitionBy(*partition_cols)
         writer.parquet(stage)
-        return self.spark.read.parquet(stage)
+        # Partitioned rows that are all gone leave no file to tell their columns.
+        return self.spark.read.schema(rows.schema).parquet(stage)
 
     def _with_bucket(self, rows: DataFrame, partition_col: str, key: Sequence[str]) -> tuple[DataFrame, list[str]]:
         if self.key_buckets <= 1:
