@@ -154,6 +154,17 @@ class Index:
         return np.bincount(np.concatenate([self.doc[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), self.size)
 
 
+def ranked(scores: np.ndarray):
+    """Documents with a score, best first and equal ones in order; sorts only as many as are asked for."""
+    left, size = np.flatnonzero(scores), 32
+    while len(left):
+        found = scores[left]
+        least = np.partition(found, -size)[-size] if len(left) > size else 0
+        best = left[found >= least]
+        yield from best[np.argsort(-scores[best], kind="stable")].tolist()
+        left, size = left[found < least], 8 * size
+
+
 def fill_windows(ids: list[np.ndarray], rarity: np.ndarray, window: int, number: int) -> tuple[list[tuple], int]:
     """Pieces (document, start, length, sequence, offset) of one shard, and the last sequence's number.
 
@@ -162,14 +173,14 @@ def fill_windows(ids: list[np.ndarray], rarity: np.ndarray, window: int, number:
     """
     index, pieces = Index(ids, rarity), []
     unused, done, following = np.ones(len(ids), bool), [0] * len(ids), 0
-    space, scores = 0, None
+    space, matches = 0, None
 
     def place(doc: int) -> None:
-        nonlocal space, number, scores
+        nonlocal space, number, matches
         unused[doc] = False
         while done[doc] < len(ids[doc]):
             if not space:
-                space, number, scores = window, number + 1, None
+                space, number, matches = window, number + 1, None
             size = min(space, len(ids[doc]) - done[doc])
             pieces.append((doc, done[doc], size, number, window - space))
             done[doc] += size
@@ -181,11 +192,9 @@ def fill_windows(ids: list[np.ndarray], rarity: np.ndarray, window: int, number:
             following += 1
             continue
         if space:
-            if scores is None:
-                scores = index.scores(doc)
-            scores[~unused] = 0
-            best = int(scores.argmax())
-            doc_next = best if scores[best] > 0 else following
+            if matches is None:
+                matches = ranked(index.scores(doc))
+            doc_next = next((d for d in matches if unused[d]), following)
         else:
             doc_next = following
         before = number

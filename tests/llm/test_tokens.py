@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -67,3 +68,20 @@ def test_windows_are_filled_with_like_texts():
     for doc, _, _, sequence, _ in pieces:
         by_window[sequence].add(doc % 5)
     assert np.mean([len(t) == 1 for t in by_window.values()]) > 0.7
+
+
+def test_matches_come_best_first_and_equal_ones_in_order():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 40, 3000):
+        for scores in (rng.random(size) * (rng.random(size) < 0.6), rng.integers(0, 4, size).astype(float)):
+            assert list(packing.ranked(scores)) == sorted(np.flatnonzero(scores).tolist(), key=lambda d: (-scores[d], d))
+
+
+def test_many_short_texts_in_one_shard():
+    rng = np.random.default_rng(6)
+    ids = [np.append(x, 1) for x in rng.integers(2, 20_000, (100_000, 10))]
+    rarity = np.ones(20_000, np.float32)
+    start = time.process_time()
+    pieces, _ = packing.fill_windows(ids, rarity, 2048, 0)
+    assert time.process_time() - start < 20
+    assert sum(p[2] for p in pieces) == 1_100_000 and len({p[0] for p in pieces}) == 100_000
