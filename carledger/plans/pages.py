@@ -34,6 +34,7 @@ PRICE = ("div", ("mtn", "r-margin"))
 TITLE = ("h1", ("tcon",))
 LOCATION = (("hide-lt768",), "h2")
 YEAR_CHILD, KM_CHILD = 1, 5
+PAGES_AT_ONCE = 500
 
 
 def resolve_fetches(fetched_pages: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def extract_advert(html: str) -> dict:
     root = H.parse(html)
     dl = H.first_after(root, *PROPERTY_LIST)
     ul = root.find(*EQUIPMENT_LIST)
-    return {
+    fields = {
         "properties": None if dl is None else H.definition_pairs(dl),
         "equipment": None if ul is None else [li.text() for li in ul.elements() if li.tag == "li"],
         "information": H.text_of(H.first_within(root, *DESCRIPTION)),
@@ -60,10 +61,19 @@ def extract_advert(html: str) -> dict:
         "year": H.child_text(dl, YEAR_CHILD),
         "km": H.child_text(dl, KM_CHILD),
     }
+    H.release(root)
+    return fields
 
 
-def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches in portions, so that the fields of only so many pages are held at once."""
     for pdf in batches:
+        for start in range(0, len(pdf), PAGES_AT_ONCE):
+            yield pdf.iloc[start:start + PAGES_AT_ONCE]
+
+
+def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in _portions(batches):
         fields = [extract_advert(h) for h in pdf["html"]]
         out = pd.DataFrame(fields, columns=["properties", "equipment", "information", "price",
                                             "title", "location", "year", "km"])

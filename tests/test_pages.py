@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gc
 
 from carledger.functions import html as H
 from carledger.plans import pages
@@ -87,3 +88,14 @@ def test_resolve_and_details_from_pages(spark):
     assert out[0].equipment == ["Xenon", "Delskinn"] and out[0].url == url
     assert out[0].load_time.second == 3 and out[0].properties["Girkasse"] == f"Automat{NBSP}"
     assert out[1].properties is None and out[1].load_time.hour == 9
+
+
+def test_parsed_pages_leave_memory_without_the_garbage_collector():
+    page = "<div class='object-description'><p data-automation-id='x'>text</p></div>"
+    gc.collect()
+    gc.disable()
+    try:
+        assert pages.extract_advert(page)["information"] == "text"
+        assert not [o for o in gc.get_objects() if isinstance(o, H.Element)]
+    finally:
+        gc.enable()
