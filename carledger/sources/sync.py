@@ -55,7 +55,7 @@ class KeyedTarget:
             self.store.upsert(name, rows, list(key), order)
         else:
             bucket = F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)).cast("int")
-            self.store.upsert(name, rows.withColumn("_bucket", bucket), list(key), order, partition_col="_bucket")
+            self.store.upsert(name, rows.withColumn("_bucket", bucket), [*key, "_bucket"], order, partition_col="_bucket")
 
 
 def sync_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: KeyedTarget) -> DataFrame:

@@ -12,7 +12,7 @@ from carledger import jobs
 from carledger.operators.latest import newest_first
 from carledger.plans import incremental, snapshot
 from carledger.session import new_work_dir
-from carledger.sources import landing
+from carledger.sources import landing, sync
 from carledger.sources.store import TableStore
 
 UTC = dt.timezone.utc
@@ -123,3 +123,25 @@ def test_a_failed_overwrite_keeps_the_last_rows(spark):
     assert sorted(r.a for r in store.read("t").collect()) == [0, 1, 2]
     store.overwrite("t", store.read("t").where("a > 0"))
     assert sorted(r.a for r in store.read("t").collect()) == [1, 2]
+
+
+def test_first_writes_are_shuffled_once_and_not_staged(spark):
+    store = TableStore(spark, new_work_dir(spark, "test-first"))
+    rows = spark.createDataFrame([(1, ts(1), ts(1, 5), "a"), (1, ts(1), ts(1, 9), "b"), (2, ts(2), ts(2, 5), "c")], SCHEMA)
+    shuffled = []
+    write = store._replace_partitions
+    store._replace_partitions = lambda name, df, cols: (shuffled.append(
+        df._jdf.queryExecution().executedPlan().toString().count("Exchange ")), write(name, df, cols))
+    store.upsert("t", rows, ["finnkode", "load_date"], newest_first(["load_time"]))
+    assert shuffled == [1]
+    assert not os.path.exists(store.path("_staging"))
+    assert sorted(r.v for r in store.read("t").collect()) == ["b", "c"]
+
+
+def test_a_new_mirror_keeps_one_row_of_a_repeated_key(spark):
+    unique = spark.range(40).select(F.col("id").alias("listing_id"), F.lit("x").alias("v"))
+    for rows in (unique, unique.unionByName(unique)):
+        store = TableStore(spark, new_work_dir(spark, "test-mirror"))
+        for _ in range(2):
+            sync.KeyedTarget(store=store).write("t", rows, ["listing_id"])
+            assert sorted(r.listing_id for r in store.read("t").collect()) == list(range(40))
