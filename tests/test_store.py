@@ -145,3 +145,16 @@ def test_a_new_mirror_keeps_one_row_of_a_repeated_key(spark):
         for _ in range(2):
             sync.KeyedTarget(store=store).write("t", rows, ["listing_id"])
             assert sorted(r.listing_id for r in store.read("t").collect()) == list(range(40))
+
+
+def test_snapshot_days_are_matched_without_texts(spark, sf_tiny, monkeypatch):
+    carried = []
+    match = snapshot.asof_backward_many
+
+    def watched(left, key, time, sides):
+        carried.extend(side.payload for side in sides.values())
+        return match(left, key, time, sides)
+
+    monkeypatch.setattr(snapshot, "asof_backward_many", watched)
+    snapshot.daily_snapshot(*jobs._landing3(spark, sf_tiny))
+    assert carried == [["day"], ["day"]]
