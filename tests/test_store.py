@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carledger import jobs
 from carledger.operators.latest import newest_first
-from carledger.plans import incremental, snapshot
+from carledger.plans import incremental, snapshot, summary_months
 from carledger.session import new_work_dir
 from carledger.sources import landing, sync
 from carledger.sources.store import TableStore
@@ -158,3 +158,9 @@ def test_snapshot_days_are_matched_without_texts(spark, sf_tiny, monkeypatch):
     monkeypatch.setattr(snapshot, "asof_backward_many", watched)
     snapshot.daily_snapshot(*jobs._landing3(spark, sf_tiny))
     assert carried == [["day"], ["day"]]
+
+
+def test_partial_summaries_hold_features_instead_of_texts(spark, sf_tiny):
+    days = snapshot.daily_snapshot(*jobs._landing3(spark, sf_tiny))
+    latest = summary_months.monthly_partials(days).schema["latest"].dataType.fieldNames()
+    assert "effekt" in latest and "information" not in latest
