@@ -35,6 +35,8 @@ TITLE = ("h1", ("tcon",))
 LOCATION = (("hide-lt768",), "h2")
 YEAR_CHILD, KM_CHILD = 1, 5
 PAGES_AT_ONCE = 500
+#: Tasks a core that pages are dealt out to for parsing.
+TASKS_PER_CORE = 4
 
 
 def resolve_fetches(fetched_pages: DataFrame) -> DataFrame:
@@ -87,9 +89,15 @@ def extract_pages(resolved: DataFrame, keep_fetch_time: bool = False) -> DataFra
     """Parse each resolved page into properties, equipment, description and header fields.
 
     With ``keep_fetch_time`` the attempt's ``fetched_at`` is carried along.
+
+    Pages are small but slow to parse. Partitions sized by bytes would be few,
+    and most cores would wait for the last of them, so the number is fixed here.
     """
-    ship_package(resolved.sparkSession)
-    parsed = resolved.select("url", "load_date", "html", "fetched_at").mapInPandas(
+    spark = resolved.sparkSession
+    ship_package(spark)
+    tasks = max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt = resolved.select("url", "load_date", "html", "fetched_at").repartition(tasks)
+    parsed = dealt.mapInPandas(
         _extract_batches, EXTRACT_SCHEMA + ", fetched_at timestamp")
     return parsed if keep_fetch_time else parsed.drop("fetched_at")
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import gc
 
+from pyspark.sql import functions as F
+
 from carledger.functions import html as H
 from carledger.plans import pages
 
@@ -99,3 +101,12 @@ def test_parsed_pages_leave_memory_without_the_garbage_collector():
         assert not [o for o in gc.get_objects() if isinstance(o, H.Element)]
     finally:
         gc.enable()
+
+
+def test_small_pages_are_parsed_by_all_cores(spark):
+    # Pages made up for this test.
+    rows = [(f"http://cars.test/{i}", dt.datetime(2026, 5, 1), SAMPLE) for i in range(200)]
+    fetched = spark.createDataFrame(rows, "url string, fetched_at timestamp, html string")
+    parsed = pages.extract_pages(pages.resolve_fetches(fetched)).select("title", F.spark_partition_id().alias("part")).collect()
+    assert [r.title for r in parsed] == ["Test car"] * 200
+    assert len({r.part for r in parsed}) >= spark.sparkContext.defaultParallelism
