@@ -63,6 +63,22 @@ def test_by_day_groups(spark, sf_tiny):
     assert back.where("export_date <> to_date(load_date)").count() == 0
 
 
+@pytest.mark.parametrize("open_days", [2, 400])
+def test_tasks_write_straight_to_their_days(spark, monkeypatch, open_days):
+    """Rows aren't shuffled to their days: each of the four parts has its own file there, also with more days than open files."""
+    monkeypatch.setattr(export, "OPEN_DAYS", open_days)
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    rows = spark.range(0, 400, 1, 4).select("id", F.timestamp_seconds(F.col("id") % 5 * 86400).alias("load_date"))
+    folder = new_work_dir(spark, "test-straight")
+    written = export.write_json_by_day(rows, folder, "d_")
+    assert [sum(f.endswith(".json") for f in os.listdir(p.removeprefix("file:"))) for p in written] == [4] * 5
+    back = export.read_json_by_day(spark, folder, "d_", rows.schema)
+    assert _rows(back.drop("export_date")) == _rows(rows)
+    assert back.where("export_date <> to_date(load_date)").count() == 0
+    assert spark.conf.get(setting) == before
+
+
 def test_sorted_files_are_in_order(spark, sf_tiny):
     raw = landing.raw_detail(spark, sf_tiny)
     path = os.path.join(new_work_dir(spark, "test-sorted"), "out")
